@@ -10,13 +10,16 @@ from ledgerkite.functions.stats import safe_ratio
 DELIVERED, CANCELED = "delivered", "canceled"
 
 
-def seller_order_values(lines: DataFrame) -> DataFrame:
+def seller_order_values(lines: DataFrame, partitioned_by_order: bool = False) -> DataFrame:
     """Distinct staged lines summed to one value per (order, seller).
 
     The lines are hash-partitioned on ``order_id`` once: the dedupe, this aggregate and the
     join to order statuses all reuse that partitioning, so lines are shuffled a single time.
+    Lines read from a table bucketed on ``order_id`` (``partitioned_by_order``) are not
+    shuffled at all.
     """
-    distinct_lines = lines.repartition("order_id").dropDuplicates()
+    clustered = lines if partitioned_by_order else lines.repartition("order_id")
+    distinct_lines = clustered.dropDuplicates()
     return distinct_lines.groupBy("order_id", "seller_id").agg(F.sum("price").alias("order_value"))
 
 
@@ -37,7 +40,7 @@ def order_status_flags(orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_order_summary(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def seller_order_summary(lines: DataFrame, orders: DataFrame, partitioned_by_order: bool = False) -> DataFrame:
     """Per seller with at least one delivered or canceled order: order counts, order values
     and first/last purchase dates per status.
 
@@ -46,7 +49,7 @@ def seller_order_summary(lines: DataFrame, orders: DataFrame) -> DataFrame:
     partially computed map-side, so a seller holding a large share of lines does not land in
     one task.
     """
-    values = seller_order_values(lines)
+    values = seller_order_values(lines, partitioned_by_order)
     flags = order_status_flags(orders)
     joined = values.join(flags, "order_id", "inner")
     d, c = F.col("is_delivered"), F.col("is_canceled")
