@@ -30,6 +30,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) < 1e-4:
+            # Tiny values (p-values far in the tail) compare on an absolute scale.
+            return round(v, 12) + 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
