@@ -12,20 +12,27 @@ from pyspark.sql import functions as F
 from ledgerkite.functions.dates import WEEKDAYS, bin_values, days_between, weekday_name
 from ledgerkite.functions.stats import safe_ratio
 from ledgerkite.operators.describe import box_summary, describe_one_row, histogram, level_counts, pivot_mean, with_share
-from ledgerkite.operators.ranks import join_on_keys
 
 # Call-to-screening day bins, closed on both ends; values outside every bin are left out.
 LEAD_TIME_BINS = ((0, 14, "0-14"), (15, 40, "15-40"), (41, 90, "41-90"), (91, 365, "90+"))
 RATE_EDGES = tuple(i / 10 for i in range(11))
 
 TYPE = "screening_type"
-DONE = F.col("screening_completed_ind")
-REACHED = F.col("reached_ind")
+
+
+def done() -> F.Column:
+    """The parsed completion flag."""
+    return F.col("screening_completed_ind")
+
+
+def reached() -> F.Column:
+    """The parsed reach flag (null when the row records no call)."""
+    return F.col("reached_ind")
 
 
 def completion_by_type(eligible: DataFrame) -> DataFrame:
     agg = eligible.where(F.col(TYPE).isNotNull()).groupBy(TYPE).agg(
-        F.count(F.lit(1)).alias("eligible_rows"), F.count_if(DONE).alias("completed_rows")
+        F.count(F.lit(1)).alias("eligible_rows"), F.count_if(done()).alias("completed_rows")
     )
     return agg.withColumn("completion_rate", safe_ratio("completed_rows", "eligible_rows"))
 
@@ -37,7 +44,7 @@ def reach_by_weekday(eligible: DataFrame, screening_type: str | None = None) ->
     if screening_type is not None:
         rows = rows.where(F.col(TYPE) == screening_type)
     rows = rows.withColumn("weekday", weekday_name("latest_call_date"))
-    counts = level_counts(rows, "weekday", WEEKDAYS, {"t_calls": REACHED.isNotNull(), "succ_calls": F.coalesce(REACHED, F.lit(False))})
+    counts = level_counts(rows, "weekday", WEEKDAYS, {"t_calls": reached().isNotNull(), "succ_calls": F.coalesce(reached(), F.lit(False))})
     number = (F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday"))).cast("int")
     return counts.select(
         "weekday",
@@ -51,19 +58,19 @@ def reach_by_weekday(eligible: DataFrame, screening_type: str | None = None) ->
 
 def reach_matrix(eligible: DataFrame, excluded: tuple[str, ...] = ("OMW",)) -> DataFrame:
     calls = eligible.where(
-        REACHED.isNotNull() & F.col("latest_call_date").isNotNull() & F.col(TYPE).isNotNull() & ~F.col(TYPE).isin(list(excluded))
+        reached().isNotNull() & F.col("latest_call_date").isNotNull() & F.col(TYPE).isNotNull() & ~F.col(TYPE).isin(list(excluded))
     ).withColumn("weekday", weekday_name("latest_call_date"))
-    return pivot_mean(calls, TYPE, "weekday", REACHED.cast("double"), WEEKDAYS, [d.lower() for d in WEEKDAYS])
+    return pivot_mean(calls, TYPE, "weekday", reached().cast("double"), WEEKDAYS, [d.lower() for d in WEEKDAYS])
 
 
 def call_reach_rate(eligible: DataFrame) -> DataFrame:
-    agg = eligible.agg(F.count_if(F.coalesce(REACHED, F.lit(False))).alias("succ_calls"), F.count("reached_ind").alias("t_calls"))
+    agg = eligible.agg(F.count_if(F.coalesce(reached(), F.lit(False))).alias("succ_calls"), F.count("reached_ind").alias("t_calls"))
     return agg.withColumn("reach_pct", safe_ratio("succ_calls", "t_calls", 100.0))
 
 
 def patient_reach_rate(eligible: DataFrame) -> DataFrame:
     per_patient = eligible.groupBy("patient_id").agg(
-        F.bool_or(REACHED.isNotNull()).alias("_targeted"), F.bool_or(F.coalesce(REACHED, F.lit(False))).alias("_reached")
+        F.bool_or(reached().isNotNull()).alias("_targeted"), F.bool_or(F.coalesce(reached(), F.lit(False))).alias("_reached")
     )
     agg = per_patient.agg(
         F.count_if(F.col("_targeted")).alias("targeted_patients"), F.count_if(F.col("_reached")).alias("reached_patients")
@@ -75,7 +82,7 @@ def targeting_by_type(eligible: DataFrame) -> DataFrame:
     agg = eligible.where(F.col(TYPE).isNotNull()).groupBy(TYPE).agg(
         F.count_distinct("patient_id").alias("patients"),
         F.count(F.lit(1)).alias("scr_av"),
-        F.count_if(F.coalesce(REACHED, F.lit(False))).alias("succ_calls"),
+        F.count_if(F.coalesce(reached(), F.lit(False))).alias("succ_calls"),
         F.count("reached_ind").alias("t_calls"),
     )
     return agg.select(
@@ -91,7 +98,7 @@ def targeting_by_type(eligible: DataFrame) -> DataFrame:
 
 
 def repeated_incomplete(targeted_rows: DataFrame, min_rows: int = 2) -> DataFrame:
-    incomplete = targeted_rows.where(~DONE & F.col(TYPE).isNotNull())
+    incomplete = targeted_rows.where(~done() & F.col(TYPE).isNotNull())
     agg = incomplete.groupBy("patient_id", TYPE).agg(F.count(F.lit(1)).alias("incomplete_rows"))
     return agg.where(F.col("incomplete_rows") >= min_rows)
 
@@ -107,7 +114,7 @@ def patient_compliance(targeted_rows: DataFrame, with_type_count: bool = False)
     Rows count individually. With ``with_type_count`` the same aggregate also counts the
     patient's distinct non-null screening types.
     """
-    aggs = [F.count(TYPE).alias("num_eligible"), F.count_if(DONE).alias("num_completed")]
+    aggs = [F.count(TYPE).alias("num_eligible"), F.count_if(done()).alias("num_completed")]
     if with_type_count:
         aggs.append(F.count_distinct(TYPE).alias("number_unique_types"))
     agg = targeted_rows.groupBy("patient_id").agg(*aggs)
@@ -149,8 +156,8 @@ def rows_per_patient_type_summary(targeted_rows: DataFrame) -> DataFrame:
 def patient_type_compliance(targeted_rows: DataFrame) -> DataFrame:
     agg = targeted_rows.where(F.col(TYPE).isNotNull()).groupBy("patient_id", TYPE).agg(
         F.count(F.lit(1)).alias("num_eligible"),
-        F.count_if(DONE).alias("num_completed"),
-        F.bool_or(F.coalesce(REACHED, F.lit(False))).alias("was_reached"),
+        F.count_if(done()).alias("num_completed"),
+        F.bool_or(F.coalesce(reached(), F.lit(False))).alias("was_reached"),
     )
     return agg.select(
         "patient_id",
@@ -204,10 +211,10 @@ def compliance_by_type_count(patient_counts: DataFrame) -> DataFrame:
 def outreach_uplift(targeted_rows: DataFrame) -> DataFrame:
     rows = targeted_rows.where(F.col(TYPE).isNotNull())
     agg = rows.groupBy(TYPE).agg(
-        F.count_if(REACHED).alias("rows_reached"),
-        F.count_if(~REACHED).alias("rows_not_reached"),
-        F.count_if(REACHED & DONE).alias("_done_reached"),
-        F.count_if(~REACHED & DONE).alias("_done_not_reached"),
+        F.count_if(reached()).alias("rows_reached"),
+        F.count_if(~reached()).alias("rows_not_reached"),
+        F.count_if(reached() & done()).alias("_done_reached"),
+        F.count_if(~reached() & done()).alias("_done_not_reached"),
     )
     r1 = safe_ratio("_done_reached", "rows_reached")
     r0 = safe_ratio("_done_not_reached", "rows_not_reached")
@@ -231,7 +238,7 @@ def compliance_by_lead_time(timed_rows: DataFrame) -> DataFrame:
     """Completed / not completed per day bin (empty bins kept) plus an ``All`` row over binned rows."""
     binned = with_lead_time(timed_rows).withColumn("day_bin", bin_values("days_between", LEAD_TIME_BINS))
     labels = [label for _, _, label in LEAD_TIME_BINS]
-    per_bin = level_counts(binned, "day_bin", labels, {"completed": DONE, "not_completed": ~DONE})
+    per_bin = level_counts(binned, "day_bin", labels, {"completed": done(), "not_completed": ~done()})
     all_row = per_bin.agg(F.sum("completed").alias("completed"), F.sum("not_completed").alias("not_completed")).select(
         F.lit("All").alias("day_bin"), F.col("completed").cast("long"), F.col("not_completed").cast("long")
     )
@@ -245,9 +252,3 @@ def call_after_screening_rows(eligible: DataFrame) -> DataFrame:
         F.col("screening_date").isNotNull() & F.col("latest_call_date").isNotNull() & (F.col("latest_call_date") > F.col("screening_date"))
     )
     return late.withColumn("days_late", days_between("screening_date", "latest_call_date").cast("int"))
-
-
-def patient_reached(targeted_rows: DataFrame, patients: DataFrame) -> DataFrame:
-    """Patients of ``patient_compliance`` with whether any of their targeted rows was reached."""
-    reached = targeted_rows.groupBy("patient_id").agg(F.bool_or(F.coalesce(REACHED, F.lit(False))).alias("reached"))
-    return join_on_keys(patients, reached, ["patient_id"], how="left")

@@ -19,13 +19,13 @@ from ledgerkite.operators.inference import (
     yates_test,
 )
 from ledgerkite.outreach.metrics import (
-    DONE,
-    REACHED,
     TYPE,
     compliance_by_lead_time,
     compliance_by_reach,
     full_compliance_by_type,
+    done,
     reach_by_weekday,
+    reached,
 )
 
 # Screening types compared one by one; the Bonferroni family is these four tests.
@@ -46,8 +46,8 @@ def weekday_reach_test(eligible: DataFrame) -> DataFrame:
 
 def type_reach_test(eligible: DataFrame, excluded: tuple[str, ...] = ("OMW",)) -> DataFrame:
     """Screening type (without the excluded types) against call success."""
-    calls = eligible.where(REACHED.isNotNull() & F.col(TYPE).isNotNull() & ~F.col(TYPE).isin(list(excluded)))
-    table = calls.groupBy(TYPE).agg(F.count_if(REACHED).alias("succ_calls"), F.count_if(~REACHED).alias("unsucc_calls"))
+    calls = eligible.where(reached().isNotNull() & F.col(TYPE).isNotNull() & ~F.col(TYPE).isin(list(excluded)))
+    table = calls.groupBy(TYPE).agg(F.count_if(reached()).alias("succ_calls"), F.count_if(~reached()).alias("unsucc_calls"))
     return chi_square_cells(table, TYPE, _REACHED_LEVELS, "reached")
 
 
@@ -71,8 +71,8 @@ def overall_reach_compliance_test(targeted_rows: DataFrame) -> DataFrame:
     """
     per_patient = targeted_rows.groupBy("patient_id").agg(
         F.count(TYPE).alias("_eligible"),
-        F.count_if(DONE).alias("_completed"),
-        F.bool_or(F.coalesce(REACHED, F.lit(False))).alias("_reached"),
+        F.count_if(done()).alias("_completed"),
+        F.bool_or(F.coalesce(reached(), F.lit(False))).alias("_reached"),
     )
     fully = F.col("_completed") == F.col("_eligible")
     counts = two_by_two_counts(per_patient, F.col("_reached"), fully)
@@ -128,7 +128,7 @@ def screening_uplift_test(targeted_rows: DataFrame, types: tuple[str, ...] = TES
     """Per type: completion uplift from being reached with a Yates 2x2 test; types with an
     observed cell below ``min_cell`` are omitted but the Bonferroni family stays the listed types."""
     rows = targeted_rows.where(F.col(TYPE).isin(list(types)))
-    counts = two_by_two_counts(rows, REACHED, DONE, [TYPE])
+    counts = two_by_two_counts(rows, reached(), done(), [TYPE])
     counts = counts.where(F.least("a", "b", "c", "d") >= min_cell)
     tested = bonferroni(yates_test(counts), m=len(types), alpha=ALPHA)
     rate_r = safe_ratio(F.col("a"), F.col("a") + F.col("b"))
