@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -22,9 +22,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ansi_enabled() -> bool:
+    session = SparkSession.getActiveSession()
+    return session is None or str(session.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
+
+
 def _strict(parsed: Column, raw: Column, fmt: str) -> Column:
-    # Spark's ANSI parsers already fail on bad text; the explicit error keeps the job failing
-    # even where a session turns ANSI mode off.
+    """Fail on unparseable non-null text.
+
+    Under ANSI mode (Spark's default) the parser itself raises, so the expression is used as is.
+    A session with ANSI mode off gets an explicit check instead, which costs a second evaluation.
+    """
+    if _ansi_enabled():
+        return parsed
     return F.when(raw.isNull(), F.lit(None)).when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparseable {fmt} value: "), raw))).otherwise(parsed)
 
 

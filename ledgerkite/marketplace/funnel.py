@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerkite.functions.dates import days_between
 from ledgerkite.functions.stats import safe_ratio
 from ledgerkite.marketplace.sellers import seller_kpis
-from ledgerkite.operators.describe import quartile_tiers, with_share
+from ledgerkite.operators.describe import with_share
 from ledgerkite.operators.ranks import exact_quantiles, join_on_keys
 
 GMV_TIERS = ("Q1 Low", "Q2 Medium", "Q3 High", "Q4 Top")
@@ -56,12 +56,13 @@ def enrich_leads(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return leads.join(deals, "mql_id", "left").select("mql_id", "landing_page_id", "origin", "first_contact_date", *DEAL_COLUMNS)
 
 
-def funnel_fact(leads: DataFrame, deals: DataFrame, summary: DataFrame) -> DataFrame:
+def funnel_fact(leads: DataFrame, deals: DataFrame, summary: DataFrame, with_tier: bool = True) -> DataFrame:
     """One row per lead: won and activated flags, sales cycle, days to activation, KPIs, GMV tier.
 
     Deals carry a marker so a won lead is recognised even when a deal column is null. KPIs join
     on the seller; GMV, AOV and cancellation rate are kept only for activated sellers, and the
-    tier cut points are exact quartiles of GMV over activated rows.
+    tier cut points are exact quartiles of GMV over activated rows. Reports that never read the
+    tier pass ``with_tier=False`` and skip the quartile computation (``gmv_tier`` is then null).
     """
     kpis = seller_kpis(summary, keep=("first_order_date_delivered",))
     marked = deals.withColumn("_won", F.lit(1))
@@ -92,16 +93,39 @@ def funnel_fact(leads: DataFrame, deals: DataFrame, summary: DataFrame) -> DataF
         F.when(activated == 1, F.col("aov")).alias("aov"),
         F.when(activated == 1, F.col("canc_rate")).alias("canc_rate"),
     )
-    tiered = quartile_tiers(fact.where(F.col("activated") == 1), "gmv", GMV_TIERS, tier_name="gmv_tier")
-    tiers = tiered.select("mql_id", "gmv_tier")
-    return fact.join(tiers, "mql_id", "left").select(*FACT_COLUMNS)
+    if not with_tier:
+        return fact.withColumn("gmv_tier", F.lit(None).cast("string")).select(*FACT_COLUMNS)
+    return with_gmv_tier(fact).select(*FACT_COLUMNS)
+
+
+def gmv_cut_points(fact: DataFrame) -> DataFrame:
+    """One row: exact 25/50/75% cut points (q1, q2, q3) of GMV over activated rows."""
+    activated = fact.where(F.col("activated") == 1).select("gmv")
+    return exact_quantiles(activated, "gmv", (0.25, 0.5, 0.75), names=["q1", "q2", "q3"]).drop("n")
+
+
+def with_gmv_tier(fact: DataFrame) -> DataFrame:
+    """Attach ``gmv_tier`` (activated rows only) and the cut points q1, q2, q3.
+
+    The cut points are a global aggregate of at most one row, broadcast to the fact; no join
+    back on the lead key is needed.
+    """
+    joined = join_on_keys(fact, gmv_cut_points(fact), [], how="left")
+    v = F.col("gmv").cast("double")
+    tier = (
+        F.when((F.col("activated") != 1) | v.isNull(), F.lit(None).cast("string"))
+        .when(v <= F.col("q1"), F.lit(GMV_TIERS[0]))
+        .when(v <= F.col("q2"), F.lit(GMV_TIERS[1]))
+        .when(v <= F.col("q3"), F.lit(GMV_TIERS[2]))
+        .otherwise(F.lit(GMV_TIERS[3]))
+    )
+    return joined.withColumn("gmv_tier", tier)
 
 
 def seller_gmv_tiers(fact: DataFrame) -> DataFrame:
     """Activated sellers labelled by exact GMV quartile cut points, cut points repeated per row."""
-    activated = fact.where(F.col("activated") == 1).select("seller_id", "gmv")
-    tiered = quartile_tiers(activated, "gmv", GMV_TIERS, tier_name="gmv_tier")
-    return tiered.select("seller_id", "gmv", "gmv_tier", "q1", "q2", "q3")
+    activated = fact.where(F.col("activated") == 1).select("seller_id", "gmv", "activated")
+    return with_gmv_tier(activated).select("seller_id", "gmv", "gmv_tier", "q1", "q2", "q3")
 
 
 def funnel_overview(fact: DataFrame, cutoff: dt.date | None = None) -> DataFrame:

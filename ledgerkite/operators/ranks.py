@@ -22,7 +22,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 128
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,22 +54,27 @@ def rank_table(
     """One row per (``by``..., ``value``) over non-null values.
 
     Columns: the keys, ``value``, ``rows`` (rows holding that value), any extra ``aggregates``
-    (name -> aggregate expression over those rows), and ``below`` = rows of the same stratum with a
-    strictly smaller value. A value's mid-rank is ``below + (rows + 1) / 2``.
+    (name -> aggregate expression over those rows), ``below`` = rows of the same stratum with a
+    strictly smaller value, and ``stratum_rows`` = non-null rows of the stratum. A value's
+    mid-rank is ``below + (rows + 1) / 2``.
     """
     by = list(by)
     extra = [expr.alias(name) for name, expr in (aggregates or {}).items()]
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("rows"), *extra)
 
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
+    # The sketch only balances the ranges, so a coarse one (error 1/(4 buckets)) is enough.
+    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 4 * buckets).alias("_bounds"))
     keyed = join_on_keys(counts, bounds, by)
     keyed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
 
     per_bucket = keyed.groupBy(*by, "_bucket").agg(F.sum("rows").alias("_bucket_rows"))
     running = _window(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *by, "_bucket", F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_offset")
+        *by,
+        "_bucket",
+        F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_offset"),
+        F.sum("_bucket_rows").over(_window(by)).cast("long").alias("stratum_rows"),
     )
 
     ranked = join_on_keys(keyed, offsets, by + ["_bucket"])
@@ -104,9 +109,7 @@ def exact_quantiles(
     """
     by = list(by)
     names = list(names) if names is not None else [f"q_{str(p).replace('.', '_')}" for p in probs]
-    ranked = rank_table(df, value, by, buckets=buckets)
-    totals = ranked.groupBy(*by).agg(F.sum("rows").alias("n"))
-    ranked = join_on_keys(ranked, totals, by)
+    ranked = rank_table(df, value, by, buckets=buckets).withColumnRenamed("stratum_rows", "n")
     v = F.col(value).cast("double")
     reach = F.col("below") + F.col("rows")
     aggs = [F.max("n").alias("n")]

@@ -45,8 +45,13 @@ def summary_of(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.seller_order_summary(staged_lines(spark, folder), staged_orders(spark, folder))
 
 
-def fact_of(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.funnel_fact(staged_leads(spark, folder), staged_deals(spark, folder), summary_of(spark, folder))
+def fact_of(spark: SparkSession, folder: str, with_tier: bool = True) -> DataFrame:
+    return funnel.funnel_fact(staged_leads(spark, folder), staged_deals(spark, folder), summary_of(spark, folder), with_tier)
+
+
+def report_fact_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact as the funnel reports read it (they never use the GMV tier)."""
+    return fact_of(spark, folder, with_tier=False)
 
 
 # Staging jobs (write, check, return the staged table).
@@ -117,7 +122,7 @@ def funnel_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_gmv_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.seller_gmv_tiers(fact_of(spark, folder))
+    return funnel.seller_gmv_tiers(report_fact_of(spark, folder))
 
 
 def zombie_sellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,39 +164,39 @@ def approx_distinct_order_sellers(spark: SparkSession, folder: str, relative_err
 
 
 def funnel_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.funnel_overview(fact_of(spark, folder), ACTIVATION_CUTOFF)
+    return funnel.funnel_overview(report_fact_of(spark, folder), ACTIVATION_CUTOFF)
 
 
 def channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.channel_conversion(fact_of(spark, folder))
+    return funnel.channel_conversion(report_fact_of(spark, folder))
 
 
 def landing_page_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.landing_page_conversion(fact_of(spark, folder))
+    return funnel.landing_page_conversion(report_fact_of(spark, folder))
 
 
 def landing_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.landing_page_coverage(fact_of(spark, folder))
+    return funnel.landing_page_coverage(report_fact_of(spark, folder))
 
 
 def sales_cycle_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.sales_cycle_summary(fact_of(spark, folder))
+    return funnel.sales_cycle_summary(report_fact_of(spark, folder))
 
 
 def sales_cycle_by_origin(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.sales_cycle_by_origin(fact_of(spark, folder))
+    return funnel.sales_cycle_by_origin(report_fact_of(spark, folder))
 
 
 def rep_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.rep_performance(fact_of(spark, folder))
+    return funnel.rep_performance(report_fact_of(spark, folder))
 
 
 def rep_cycle_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.rep_cycle_correlation(funnel.rep_performance(fact_of(spark, folder)))
+    return funnel.rep_cycle_correlation(funnel.rep_performance(report_fact_of(spark, folder)))
 
 
 def funnel_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.funnel_quality(fact_of(spark, folder), summary_of(spark, folder), staged_orders(spark, folder), raw(spark, folder).leads)
+    return funnel.funnel_quality(report_fact_of(spark, folder), summary_of(spark, folder), staged_orders(spark, folder), raw(spark, folder).leads)
 
 
 # Audits of raw tables.
