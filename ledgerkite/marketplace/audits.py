@@ -22,7 +22,18 @@ from ledgerkite.marketplace.staging import (
     carrier_before_purchase,
     shipping_limit_past_cutoff,
 )
-from ledgerkite.operators.quality import duplicate_keys, long_form, null_profile, reconcile, rule_counts, untrimmed_counts, range_profile
+from ledgerkite.operators.describe import top_k
+from ledgerkite.operators.quality import (
+    completeness_by_group,
+    distinct_values,
+    duplicate_keys,
+    long_form,
+    null_profile,
+    range_profile,
+    reconcile,
+    rule_counts,
+    untrimmed_counts,
+)
 from ledgerkite.operators.ranks import join_on_keys
 
 
@@ -62,17 +73,19 @@ def order_quality_report(purchases: DataFrame) -> DataFrame:
         "null_customer_delivery": F.col("order_delivered_customer_date").isNull(),
         **chronology_rules(),
     }
+    # "More than one distinct non-null value" is min != max: mergeable map-side, unlike a
+    # distinct count, which would expand every row once per distinct column.
     per_id = purchases.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("customer_id").alias("_customers"),
-        F.count_distinct("order_status").alias("_statuses"),
+        (F.min("customer_id") != F.max("customer_id")).alias("_customers_conflict"),
+        (F.min("order_status") != F.max("order_status")).alias("_statuses_conflict"),
         *[F.count_if(_flag(pred)).alias(name) for name, pred in row_checks.items()],
     )
     totals = per_id.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
         F.count_if(F.col("_rows") > 1).alias("duplicate_order_ids"),
-        F.count_if(F.col("_customers") > 1).alias("conflicting_customer_ids"),
-        F.count_if(F.col("_statuses") > 1).alias("conflicting_statuses"),
+        F.count_if(_flag(F.col("_customers_conflict"))).alias("conflicting_customer_ids"),
+        F.count_if(_flag(F.col("_statuses_conflict"))).alias("conflicting_statuses"),
         *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in row_checks],
     )
     checks = ["rows", "duplicate_order_ids", "conflicting_customer_ids", "conflicting_statuses", *row_checks]
@@ -84,20 +97,29 @@ def duplicate_order_ids(purchases: DataFrame) -> DataFrame:
 
 
 def conflicting_order_values(purchases: DataFrame) -> DataFrame:
+    """Orders with several distinct customers or statuses.
+
+    Distinct values are collected as sets per order (a handful of rows each), which merge
+    map-side; the sorted status set is the reported list and its size the status count.
+    """
     agg = purchases.groupBy("order_id").agg(
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_distinct("order_status").alias("n_statuses"),
+        F.collect_set("customer_id").alias("_customers"),
         F.array_sort(F.collect_set("order_status")).alias("statuses"),
     )
-    return agg.where((F.col("n_customers") > 1) | (F.col("n_statuses") > 1))
+    out = agg.select(
+        "order_id",
+        F.size("_customers").cast("long").alias("n_customers"),
+        F.size("statuses").cast("long").alias("n_statuses"),
+        "statuses",
+    )
+    return out.where((F.col("n_customers") > 1) | (F.col("n_statuses") > 1))
 
 
 def order_completeness_by_status(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("order_status").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count("order_approved_at").alias("approved"),
-        F.count("order_delivered_carrier_date").alias("carrier"),
-        F.count("order_delivered_customer_date").alias("customer"),
+    return completeness_by_group(
+        purchases,
+        ["order_status"],
+        {"approved": "order_approved_at", "carrier": "order_delivered_carrier_date", "customer": "order_delivered_customer_date"},
     )
 
 
@@ -122,7 +144,7 @@ def carrier_before_approval_top(purchases: DataFrame, k: int = 40) -> DataFrame:
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     ]
-    top = candidates.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(k)
+    top = top_k(candidates, [F.col(c).asc_nulls_first() for c in order], k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).cast("int"))
     return ranked.select("rank", *purchases.columns)
 
@@ -130,7 +152,8 @@ def carrier_before_approval_top(purchases: DataFrame, k: int = 40) -> DataFrame:
 def lead_quality_report(leads: DataFrame) -> DataFrame:
     """One row auditing raw leads: size, distinct rows and ids, repeated ids, origin codes, dates.
 
-    Leads are partitioned on ``mql_id`` once; copies, distinct rows and per-id counts all reuse it.
+    Copies are counted per distinct row, then per id, then in total; each level combines
+    map-side, so repeated exports of one lead never pile up in one task.
     """
     origin = F.col("origin")
     contact = F.col("first_contact_date")
@@ -143,7 +166,7 @@ def lead_quality_report(leads: DataFrame) -> DataFrame:
         "null_contact_date": contact.isNull(),
         "bad_contact_date": bad_date,
     }
-    copies = leads.repartition("mql_id").groupBy(*leads.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = leads.groupBy(*leads.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = copies.groupBy("mql_id").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
@@ -160,7 +183,7 @@ def lead_quality_report(leads: DataFrame) -> DataFrame:
 
 
 def lead_origin_values(leads: DataFrame) -> DataFrame:
-    return leads.groupBy("origin").agg(F.count(F.lit(1)).alias("rows"))
+    return distinct_values(leads, "origin", "rows")
 
 
 def order_line_rule_counts(lines: DataFrame, purchases: DataFrame, cutoff: dt.date = SHIPPING_CUTOFF) -> DataFrame:

@@ -67,7 +67,14 @@ def funnel_fact(leads: DataFrame, deals: DataFrame, summary: DataFrame, with_tie
     kpis = seller_kpis(summary, keep=("first_order_date_delivered",))
     marked = deals.withColumn("_won", F.lit(1))
     enriched = leads.join(marked, "mql_id", "left")
-    fact = enriched.join(kpis, "seller_id", "left")
+    # Most leads are never won and carry a null seller: joined by seller they would all hash to
+    # one partition. They take null KPI columns directly; only won leads join the KPIs.
+    kpi_cols = [c for c in kpis.columns if c != "seller_id"]
+    unsold = enriched.where(F.col("seller_id").isNull()).withColumns(
+        {c: F.lit(None).cast(kpis.schema[c].dataType) for c in kpi_cols}
+    )
+    sold = enriched.where(F.col("seller_id").isNotNull()).join(kpis, "seller_id", "left")
+    fact = sold.unionByName(unsold)
     is_won = F.coalesce(F.col("_won"), F.lit(0)).cast("int")
     activated = F.when((is_won == 1) & (F.col("t_orders_delivered") > 0), 1).otherwise(0).cast("int")
     cycle = days_between("first_contact_date", "won_date")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkite.marketplace.staging import SHIPPING_CUTOFF, shipping_limit_past_cutoff
-from ledgerkite.operators.describe import iqr_fences
+from ledgerkite.operators.describe import iqr_fences, iqr_outliers
 from ledgerkite.operators.ranks import join_on_keys
 
 CATEGORY = "product_category_name"
@@ -36,11 +36,8 @@ def category_price_quartiles(lines: DataFrame, products: DataFrame, approximate:
 
 def price_outliers(lines: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Lines priced strictly outside their category's fences, null category included, repeats kept."""
-    fences = category_price_quartiles(lines, products).select(CATEGORY, "low_fence", "high_fence")
     with_cat = lines.select("product_id", "price").join(products.select("product_id", CATEGORY), "product_id", "left")
-    joined = join_on_keys(with_cat, fences, [CATEGORY])
-    p = F.col("price")
-    outliers = joined.where((p < F.col("low_fence")) | (p > F.col("high_fence")))
+    outliers = iqr_outliers(with_cat, "price", [CATEGORY])
     named = outliers.join(translation.select(CATEGORY, CATEGORY_EN), CATEGORY, "left")
     return named.select("product_id", "price", F.lit("outlier").alias("price_flag"), CATEGORY, CATEGORY_EN)
 

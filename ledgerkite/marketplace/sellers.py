@@ -10,16 +10,15 @@ from ledgerkite.functions.stats import safe_ratio
 DELIVERED, CANCELED = "delivered", "canceled"
 
 
-def seller_order_values(lines: DataFrame, partitioned_by_order: bool = False) -> DataFrame:
+def seller_order_values(lines: DataFrame) -> DataFrame:
     """Distinct staged lines summed to one value per (order, seller).
 
-    The lines are hash-partitioned on ``order_id`` once: the dedupe, this aggregate and the
-    join to order statuses all reuse that partitioning, so lines are shuffled a single time.
-    Lines read from a table bucketed on ``order_id`` (``partitioned_by_order``) are not
-    shuffled at all.
+    Both steps aggregate map-side before they shuffle: exact copies collapse in the task that
+    reads them, and the dedupe shuffle hashes whole rows, so neither a repeated row nor an order
+    with very many lines concentrates in one task. Only the per-(order, seller) sums, not the
+    lines, are shuffled again for the join with order statuses.
     """
-    clustered = lines if partitioned_by_order else lines.repartition("order_id")
-    distinct_lines = clustered.dropDuplicates()
+    distinct_lines = lines.dropDuplicates()
     return distinct_lines.groupBy("order_id", "seller_id").agg(F.sum("price").alias("order_value"))
 
 
@@ -40,7 +39,7 @@ def order_status_flags(orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_order_summary(lines: DataFrame, orders: DataFrame, partitioned_by_order: bool = False) -> DataFrame:
+def seller_order_summary(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per seller with at least one delivered or canceled order: order counts, order values
     and first/last purchase dates per status.
 
@@ -49,7 +48,7 @@ def seller_order_summary(lines: DataFrame, orders: DataFrame, partitioned_by_ord
     partially computed map-side, so a seller holding a large share of lines does not land in
     one task.
     """
-    values = seller_order_values(lines, partitioned_by_order)
+    values = seller_order_values(lines)
     flags = order_status_flags(orders)
     joined = values.join(flags, "order_id", "inner")
     d, c = F.col("is_delivered"), F.col("is_canceled")

@@ -35,16 +35,15 @@ def rule_counts(df: DataFrame, rules: Mapping[str, Column], key: str = "rule", v
 def duplicate_keys(df: DataFrame, keys: Sequence[str], with_distinct_rows: bool = False) -> DataFrame:
     """Keys occurring in more than one row, with ``rows`` (and ``distinct_rows``: distinct whole rows).
 
-    The input is hash-partitioned on the keys once; both aggregation levels reuse that
-    partitioning, so the table is shuffled a single time.
+    Both aggregation levels combine map-side before shuffling, so a key (or a row) repeated
+    very many times is reduced to one partial count per task instead of landing in one task.
     """
     keys = list(keys)
-    clustered = df.repartition(*keys)
     if with_distinct_rows:
-        per_row = clustered.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         out = per_row.groupBy(*keys).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     else:
-        out = clustered.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return out.where(F.col("rows") > 1)
 
 

@@ -8,6 +8,7 @@ since every write replaces its table.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,15 @@ from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.sinks import Warehouse, overwrite_table
 
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def write_tables(tables: dict[str, DataFrame], wh: Warehouse, parallel: int = 8) -> dict[str, DataFrame]:
+    """Write independent result tables concurrently (each write is its own Spark job).
+
+    Small report tables leave most executors idle when written one by one; submitting a few at a
+    time lets the scheduler overlap them. Returns the written tables by name.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(overwrite_table, df, wh, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
@@ -38,10 +46,8 @@ def write_staged_tables(spark: SparkSession, folder: str, wh: Warehouse) -> dict
     staged = {
         "stage_leads": overwrite_table(staging.stage_leads(r.leads), wh, "stage_leads"),
         "stage_deals": overwrite_table(staging.stage_deals(r.deals), wh, "stage_deals"),
-        "stage_orders": overwrite_table(staging.stage_orders(r.purchases), wh, "stage_orders", bucket_by=("order_id", _buckets(spark))),
-        "stage_order_lines": overwrite_table(
-            staging.stage_order_lines(r.order_lines), wh, "stage_order_lines", bucket_by=("order_id", _buckets(spark))
-        ),
+        "stage_orders": overwrite_table(staging.stage_orders(r.purchases), wh, "stage_orders"),
+        "stage_order_lines": overwrite_table(staging.stage_order_lines(r.order_lines), wh, "stage_order_lines"),
     }
     checks.assert_reconciled(
         audits.staging_reconciliation(r.purchases, staged["stage_orders"], r.order_lines, staged["stage_order_lines"])
@@ -54,13 +60,14 @@ def write_staged_tables(spark: SparkSession, folder: str, wh: Warehouse) -> dict
 def marketplace_elt(spark: SparkSession, folder: str) -> DataFrame:
     """Raw leads, deals, orders and lines -> checked staging -> seller summary -> funnel fact.
 
-    Staged orders and lines are bucketed on ``order_id`` so the seller summary joins them
-    without shuffling either side again. Returns the written fact.
+    Staged tables are plain (not bucketed on an id): bucketing would put every row of a hot
+    key into one file and one task, while the summary's map-side aggregation already shrinks
+    what it shuffles. Returns the written fact.
     """
     wh = warehouse(spark, folder, "marketplace")
     staged = write_staged_tables(spark, folder, wh)
     summary = overwrite_table(
-        sellers.seller_order_summary(staged["stage_order_lines"], staged["stage_orders"], partitioned_by_order=True), wh, "seller_order_summary"
+        sellers.seller_order_summary(staged["stage_order_lines"], staged["stage_orders"]), wh, "seller_order_summary"
     )
     fact = funnel.funnel_fact(staged["stage_leads"], staged["stage_deals"], summary)
     return overwrite_table(fact, wh, "funnel_fact")
@@ -85,20 +92,17 @@ def funnel_reporting(spark: SparkSession, folder: str) -> DataFrame:
         "funnel_quality": funnel.funnel_quality(fact, summary, orders, raw(spark, folder).leads),
     }
     written = {"funnel_fact": fact, "rep_performance": reps}
-    written.update({name: overwrite_table(df, wh, name) for name, df in reports.items()})
+    written.update(write_tables(reports, wh))
     return _inventory(written)
 
 
 def outreach_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Raw call log -> cleaned rows -> patient tables -> metrics and tests; returns (table, rows).
 
-    The cleaned log is bucketed on ``patient_id``, so every per-patient and per-(patient, type)
-    aggregate reads co-located rows without another shuffle.
+    Every later step reads the written cleaned log and patient tables, so the dedupe runs once.
     """
     wh = warehouse(spark, folder, "outreach")
-    eligible = overwrite_table(
-        cleaning.clean_outreach(raw(spark, folder).outreach_log), wh, "clean_outreach", bucket_by=("patient_id", _buckets(spark))
-    )
+    eligible = overwrite_table(cleaning.clean_outreach(raw(spark, folder).outreach_log), wh, "clean_outreach")
     targeted = cleaning.targeted(eligible)
     timed = cleaning.timed(eligible)
     patients = overwrite_table(metrics.patient_type_counts(targeted), wh, "patient_compliance")
@@ -135,5 +139,5 @@ def outreach_analysis(spark: SparkSession, folder: str) -> DataFrame:
         "sample_size_gap": significance.sample_size_gap_by_type(pairs),
     }
     written = {"clean_outreach": eligible, "patient_compliance": patients, "patient_type_compliance": pairs}
-    written.update({name: overwrite_table(df, wh, name) for name, df in results.items()})
+    written.update(write_tables(results, wh))
     return _inventory(written)

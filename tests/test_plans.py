@@ -52,15 +52,23 @@ def test_projection_pruned_for_narrow_report(spark, folder):
     assert "customer_id" not in plan and "order_purchase_timestamp" not in plan
 
 
-def test_seller_summary_shuffles_lines_once(spark, folder):
+def test_seller_summary_aggregates_before_shuffling(spark, folder):
+    """Lines are never repartitioned raw: every shuffle of the summary sits above a map-side
+    (partial) aggregate, so repeated rows and hot keys are combined before they move."""
     df = marketplace.summary_of(spark, folder)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("RepartitionByExpression") == 1
+    assert "RepartitionByExpression" not in df._jdf.queryExecution().optimizedPlan().toString()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        physical = _plan(marketplace.summary_of(spark, folder))
+        lines = _plan(marketplace.summary_of(spark, folder)).splitlines()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # one exchange for lines (by order), one for orders (by order) or a broadcast, one final by seller
-    assert physical.count("Exchange hashpartitioning(order_id") <= 2
-    assert physical.count("Exchange hashpartitioning(seller_id") == 1
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = next(x for x in lines[i + 1 :] if x.strip())
+            assert "HashAggregate" in below or "Project" in below, line
+
+
+def test_unwon_leads_skip_the_seller_join(spark, folder):
+    """Leads without a seller bypass the join on seller_id instead of sharing one null-key partition."""
+    plan = marketplace.fact_of(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "isnull(seller_id" in plan
