@@ -22,8 +22,12 @@ def strip_text(c: Column | str) -> Column:
 
 
 def is_untrimmed(c: Column | str) -> Column:
-    """True when a non-null value differs from its stripped form (null for null)."""
-    return _col(c) != strip_text(c)
+    """True when a non-null value differs from its stripped form (null for null).
+
+    That is the case exactly when it starts or ends with whitespace, which a regex search finds
+    without building the stripped copy.
+    """
+    return _col(c).rlike(r"(?U)^\s|\s$")
 
 
 def parse_flag(c: Column | str, true_tokens: Iterable[str]) -> Column:

@@ -132,13 +132,32 @@ def approx_quantiles(
     probs: Sequence[float],
     by: Iterable[str] = (),
     names: Sequence[str] | None = None,
-    relative_error: float = 0.001,
+    relative_error: float = 0.0001,
+    exact_below: int = 10_000,
 ) -> DataFrame:
-    """Sketch quantiles: each result is a value of the stratum whose rank is within
-    ``relative_error`` * n of the exact rank. Memory per stratum is bounded by the sketch size."""
+    """Sketch quantiles: each result is a value of its stratum whose rank is close to (n-1)p.
+
+    Strata with more than ``exact_below`` values use a mergeable quantile sketch
+    (``percentile_approx``): rank error ``relative_error`` * n plus the sketch's one-rank
+    convention, bounded memory per stratum. Smaller strata, where one rank is a large share of
+    n, take the value at the nearest rank exactly from their sorted values; a cheap count decides
+    which strata are small, so no large stratum is ever collected.
+    """
     by = list(by)
     names = list(names) if names is not None else [f"q_{str(p).replace('.', '_')}" for p in probs]
     accuracy = int(round(1.0 / relative_error))
-    qs = F.percentile_approx(F.col(value).cast("double"), list(probs), accuracy)
-    out = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("n"), qs.alias("_qs"))
-    return out.select(*by, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+    values = df.where(F.col(value).isNotNull())
+    sizes = values.groupBy(*by).agg((F.count(F.lit(1)) <= F.lit(exact_below)).alias("_small"))
+    flagged = join_on_keys(values, sizes, by)
+    v = F.col(value).cast("double")
+    out = flagged.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(v, list(probs), accuracy).alias("_sketch"),
+        F.sort_array(F.collect_list(F.when(F.col("_small"), v))).alias("_sorted"),
+    )
+    cols = [*by, "n"]
+    for i, (p, name) in enumerate(zip(probs, names)):
+        nearest = F.round((F.col("n") - 1).cast("double") * F.lit(float(p))).cast("int") + 1
+        exact = F.element_at(F.col("_sorted"), nearest)
+        cols.append(F.when(F.size("_sorted") > 0, exact).otherwise(F.col("_sketch")[i]).alias(name))
+    return out.select(*cols)
