@@ -250,7 +250,9 @@ def rep_cycle_correlation(reps: DataFrame) -> DataFrame:
     agg = r.agg(F.count(F.lit(1)).alias("n_reps"), F.covar_samp(x, y).alias("_cov"), F.stddev_samp(x).alias("_sx"), F.stddev_samp(y).alias("_sy"))
     denom = F.col("_sx") * F.col("_sy")
     pearson = F.when((F.col("n_reps") >= 2) & (denom > 0), F.try_divide(F.col("_cov"), denom))
-    return agg.select("n_reps", F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0)).alias("pearson_r"))
+    # Clamp rounding noise into [-1, 1]; greatest/least skip nulls, so keep a null result null.
+    clamped = F.when(pearson.isNotNull(), F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0)))
+    return agg.select("n_reps", clamped.alias("pearson_r"))
 
 
 def funnel_quality(fact: DataFrame, summary: DataFrame, staged_orders: DataFrame, raw_leads: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ from ledgerkite.functions.stats import chi2_upper_tail, normal_cdf, normal_quant
 from ledgerkite.operators.ranks import midrank, rank_table, tie_term
 
 
+def _div(numerator: Column, denominator: Column) -> Column:
+    """Division as a double that gives null instead of failing (ANSI) when the divisor is 0."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
 def _strata_window(by: Sequence[str]) -> Window:
     # The tables these windows run over hold one row per level of a stratum (a few rows), never
     # data rows, so one partition per stratum is small.
@@ -92,7 +97,7 @@ def _expected_cells() -> list[tuple[Column, Column]]:
     a, b, c, d = (F.col(x).cast("double") for x in "abcd")
     n = a + b + c + d
     r1, r2, c1, c2 = a + b, c + d, a + c, b + d
-    return [(a, r1 * c1 / n), (b, r1 * c2 / n), (c, r2 * c1 / n), (d, r2 * c2 / n)]
+    return [(a, _div(r1 * c1, n)), (b, _div(r1 * c2, n)), (c, _div(r2 * c1, n)), (d, _div(r2 * c2, n))]
 
 
 def yates_chi2() -> Column:
@@ -102,13 +107,15 @@ def yates_chi2() -> Column:
     total = F.lit(0.0)
     for o, e in _expected_cells():
         corrected = F.greatest(F.abs(o - e) - F.lit(0.5), F.lit(0.0))
-        total = total + corrected * corrected / e
+        total = total + _div(corrected * corrected, e)
     return F.when(~zero_margin, total)
 
 
 def max_abs_residual_2x2() -> Column:
-    """Largest |O - E| / sqrt(E) of the four cells (uncorrected)."""
-    return F.greatest(*[F.abs(o - e) / F.sqrt(e) for o, e in _expected_cells()])
+    """Largest |O - E| / sqrt(E) of the four cells (uncorrected); null when a margin is 0."""
+    a, b, c, d = (F.col(x) for x in "abcd")
+    zero_margin = ((a + b) == 0) | ((c + d) == 0) | ((a + c) == 0) | ((b + d) == 0)
+    return F.when(~zero_margin, F.greatest(*[_div(F.abs(o - e), F.sqrt(e)) for o, e in _expected_cells()]))
 
 
 def yates_test(counts: DataFrame) -> DataFrame:
@@ -137,10 +144,10 @@ def mann_whitney(df: DataFrame, value: str, group: Column, by: Iterable[str] = (
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
     n = n1 + n0
     u = F.col("_r1") - n1 * (n1 + 1) / 2
-    var = n1 * n0 / 12 * ((n + 1) - F.col("_ties") / (n * (n - 1)))
+    var = n1 * n0 / 12 * ((n + 1) - _div(F.col("_ties"), n * (n - 1)))
     ok = (F.col("n1") > 0) & (F.col("n0") > 0)
     sigma = F.when(ok, F.sqrt(var))
-    z = F.when(sigma > 0, (F.abs(u - n1 * n0 / 2) - F.lit(0.5)) / sigma)
+    z = F.when(sigma > 0, _div(F.abs(u - n1 * n0 / 2) - F.lit(0.5), sigma))
     p = F.least(F.lit(1.0), F.lit(2.0) * normal_cdf(-z))
     return agg.select(
         *by,
@@ -168,9 +175,9 @@ def hedges_g(df: DataFrame, value: str, group: Column, by: Iterable[str] = ()) -
     )
     n1, n0 = F.col("_n1").cast("double"), F.col("_n0").cast("double")
     n = n1 + n0
-    pooled = ((n1 - 1) * F.coalesce(F.col("_v1"), F.lit(0.0)) + (n0 - 1) * F.coalesce(F.col("_v0"), F.lit(0.0))) / (n - 2)
+    pooled = _div((n1 - 1) * F.coalesce(F.col("_v1"), F.lit(0.0)) + (n0 - 1) * F.coalesce(F.col("_v0"), F.lit(0.0)), n - 2)
     s = F.when(n > 2, F.sqrt(pooled))
-    g_val = F.when((s > 0) & (F.col("_n1") > 0) & (F.col("_n0") > 0), (F.col("_m1") - F.col("_m0")) / s * (1 - 3 / (4 * n - 9)))
+    g_val = F.when((s > 0) & (F.col("_n1") > 0) & (F.col("_n0") > 0), _div(F.col("_m1") - F.col("_m0"), s) * (1 - _div(F.lit(3.0), 4 * n - 9)))
     return agg.select(*by, g_val.alias("hedges_g"))
 
 
@@ -190,12 +197,12 @@ def kruskal_wallis(df: DataFrame, value: str, group: str, levels: Sequence, by:
     agg = ranks.groupBy(*by).agg(*aggs)
     n = sum((F.col(f"n{i + 1}").cast("double") for i in range(len(levels))), F.lit(0.0))
     sum_r2n = sum(
-        (F.when(F.col(f"n{i + 1}") > 0, F.col(f"_r{i}") * F.col(f"_r{i}") / F.col(f"n{i + 1}")).otherwise(F.lit(0.0)) for i in range(len(levels))),
+        (F.when(F.col(f"n{i + 1}") > 0, _div(F.col(f"_r{i}") * F.col(f"_r{i}"), F.col(f"n{i + 1}"))).otherwise(F.lit(0.0)) for i in range(len(levels))),
         F.lit(0.0),
     )
     present = sum((F.when(F.col(f"n{i + 1}") > 0, 1).otherwise(0) for i in range(len(levels))), F.lit(0))
-    correction = F.lit(1.0) - F.col("_ties") / (n * n * n - n)
-    h_raw = (F.lit(12.0) / (n * (n + 1)) * sum_r2n - 3 * (n + 1)) / correction
+    correction = F.lit(1.0) - _div(F.col("_ties"), n * n * n - n)
+    h_raw = _div(_div(F.lit(12.0), n * (n + 1)) * sum_r2n - 3 * (n + 1), correction)
     valid = (present >= 2) & (correction > 0)
     out = agg.select(*by, *[F.col(f"n{i + 1}") for i in range(len(levels))], F.when(valid, h_raw).alias("h"), (present - 1).cast("int").alias("dof"))
     return out.withColumn("p_value", F.when(F.col("h").isNotNull(), chi2_upper_tail("h", "dof")))

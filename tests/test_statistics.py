@@ -16,6 +16,7 @@ from ledgerkite.operators.inference import (
     bonferroni,
     chi_square_cells,
     hedges_g,
+    max_abs_residual_2x2,
     kruskal_wallis,
     mann_whitney,
     power_by_stratum,
@@ -258,3 +259,20 @@ def test_quartile_tiers_ties_share_tier(spark):
     for i, v in enumerate(vals):
         expected = "Q1 Low" if v <= q1 else "Q2 Medium" if v <= q2 else "Q3 High" if v <= q3 else "Q4 Top"
         assert tiers[i] == expected
+
+
+def test_degenerate_strata_give_nulls_not_errors(spark):
+    one = spark.createDataFrame([(1.0, 1)], "v double, k int")
+    kw = kruskal_wallis(one, "v", "k", [1, 2]).first()
+    assert kw.h is None and kw.p_value is None and kw.n1 == 1
+    flags = spark.createDataFrame([(None, True), (None, False)], "x boolean, y boolean")
+    counts = two_by_two_counts(flags, F.col("x"), F.col("y"))
+    got = yates_test(counts).withColumn("r", max_abs_residual_2x2()).first()
+    assert (got.a, got.b, got.c, got.d) == (0, 0, 0, 0) and got.chi2 is None and got.p_value is None and got.r is None
+    single_group = spark.createDataFrame([(1.0, True), (2.0, True)], "v double, g boolean")
+    mw = mann_whitney(single_group, "v", F.col("g")).first()
+    assert mw.n0 == 0 and mw.u is None and mw.p_value is None
+    assert hedges_g(single_group, "v", F.col("g")).first().hedges_g is None
+    one_row = spark.createDataFrame([("a", 3, 4)], "k string, x bigint, y bigint")
+    cell = chi_square_cells(one_row, "k", [(True, "x"), (False, "y")], "c").first()
+    assert cell.dof == 0 and cell.chi2 is None and cell.p_value is None
