@@ -278,3 +278,30 @@ def zombie_sellers(deals: DataFrame, summary: DataFrame, raw_lines: DataFrame) -
     line_sellers = raw_lines.select("seller_id").distinct().withColumn("has_any_line", F.lit(True))
     out = zombies.join(line_sellers, "seller_id", "left")
     return out.select("mql_id", "seller_id", "won_date", F.coalesce("has_any_line", F.lit(False)).alias("has_any_line"))
+
+
+def seller_activation_cohorts(fact: DataFrame, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per month of winning: won sellers, activated sellers, activated within each horizon of
+    days, activation rate and the exact median days from win to first delivered order.
+
+    A seller whose first delivered order predates the win counts as activated within every
+    horizon (negative days).
+    """
+    won = fact.where(F.col("is_won") == 1).withColumn("won_month", F.trunc("won_date", "month"))
+    act = F.col("activated") == 1
+    days = F.col("days_to_activation")
+    agg = won.groupBy("won_month").agg(
+        F.count(F.lit(1)).alias("won"),
+        F.count_if(act).alias("activated"),
+        *[F.count_if(act & (days <= h)).alias(f"activated_within_{h}d") for h in horizons],
+    )
+    median = exact_quantiles(won.where(act), "days_to_activation", [0.5], ["won_month"], names=["median_days_to_activation"]).drop("n")
+    out = join_on_keys(agg, median, ["won_month"], how="left")
+    return out.select(
+        "won_month",
+        "won",
+        "activated",
+        *[f"activated_within_{h}d" for h in horizons],
+        safe_ratio("activated", "won").alias("activation_rate"),
+        "median_days_to_activation",
+    )

@@ -95,3 +95,36 @@ def products_missing_category(lines: DataFrame, products: DataFrame) -> DataFram
     )
     cat = products.agg(F.count_if(F.col(CATEGORY).isNull()).alias("catalog_null_category"))
     return join_on_keys(sold, cat, [])
+
+
+def category_revenue_mix(staged_lines: DataFrame, staged_orders: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Delivered merchandise value per product category: value, share of all delivered value,
+    delivered orders, distinct lines and mean line price.
+
+    Distinct staged lines of orders having a delivered row count; the category is the English
+    name where one matches exactly, else the raw category, and lines without a category form one
+    null group. Order statuses are reduced to one row per delivered order before the join, and
+    the category lookups are left joins on dimension tables.
+    """
+    delivered = staged_orders.where(F.col("order_status") == "delivered").select("order_id").distinct()
+    lines_d = staged_lines.dropDuplicates().join(delivered, "order_id", "inner")
+    with_cat = lines_d.join(products.select("product_id", CATEGORY), "product_id", "left").join(
+        translation.select(CATEGORY, CATEGORY_EN), CATEGORY, "left"
+    )
+    category = F.coalesce(F.col(CATEGORY_EN), F.col(CATEGORY)).alias("category")
+    agg = with_cat.groupBy(category).agg(
+        F.sum("price").cast("decimal(28,2)").alias("delivered_value"),
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(F.col("price").cast("double")).alias("mean_line_price"),
+    )
+    total = agg.agg(F.sum("delivered_value").alias("_total"))
+    out = join_on_keys(agg, total, [])
+    return out.select(
+        "category",
+        "delivered_value",
+        F.try_divide(F.col("delivered_value").cast("double"), F.col("_total").cast("double")).alias("value_share"),
+        "delivered_orders",
+        "lines",
+        "mean_line_price",
+    )

@@ -309,3 +309,15 @@ def approx_category_price_quartiles(spark: SparkSession, folder: str) -> DataFra
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     r = raw(spark, folder)
     return lines.price_outliers(r.order_lines, r.products, r.category_translation)
+
+
+# Further reports of the funnel and order data.
+
+
+def seller_activation_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.seller_activation_cohorts(report_fact_of(spark, folder))
+
+
+def category_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
+    r = raw(spark, folder)
+    return lines.category_revenue_mix(staged_lines(spark, folder), staged_orders(spark, folder), r.products, r.category_translation)

@@ -419,7 +419,29 @@ FROM cat_lines c JOIN fences f ON f.product_category_name IS NOT DISTINCT FROM c
 LEFT JOIN category_translation t ON t.product_category_name = c.product_category_name
 WHERE c.price < f.q1 - 1.5 * (f.q3 - f.q1) OR c.price > f.q3 + 1.5 * (f.q3 - f.q1)"""
 
+SELLER_ACTIVATION_COHORTS = f"""WITH {FUNNEL_FACT_CTES},
+w AS (SELECT CAST(date_trunc('month', won_date) AS DATE) AS won_month, * FROM funnel_fact WHERE is_won = 1)
+SELECT won_month, COUNT(*) AS won, CAST(count_if(activated = 1) AS BIGINT) AS activated,
+       CAST(count_if(activated = 1 AND days_to_activation <= 30) AS BIGINT) AS activated_within_30d,
+       CAST(count_if(activated = 1 AND days_to_activation <= 60) AS BIGINT) AS activated_within_60d,
+       CAST(count_if(activated = 1 AND days_to_activation <= 90) AS BIGINT) AS activated_within_90d,
+       CAST(count_if(activated = 1) AS DOUBLE) / COUNT(*) AS activation_rate,
+       quantile_cont(CASE WHEN activated = 1 THEN days_to_activation END, 0.5) AS median_days_to_activation
+FROM w GROUP BY won_month"""
+
+CATEGORY_REVENUE_MIX = f"""WITH {STAGED_ORDERS_CTE}, {STAGED_LINES_CTE},
+d AS (SELECT DISTINCT l.* FROM staged_lines l WHERE l.order_id IN (SELECT order_id FROM staged_orders WHERE order_status = 'delivered')),
+c AS (SELECT coalesce(t.product_category_name_english, p.product_category_name) AS category, d.order_id, d.price
+      FROM d LEFT JOIN products p ON p.product_id = d.product_id
+      LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name),
+a AS (SELECT category, CAST(SUM(price) AS DECIMAL(28,2)) AS delivered_value, COUNT(DISTINCT order_id) AS delivered_orders,
+             COUNT(*) AS lines, AVG(CAST(price AS DOUBLE)) AS mean_line_price FROM c GROUP BY category)
+SELECT category, delivered_value, CAST(delivered_value AS DOUBLE) / SUM(CAST(delivered_value AS DOUBLE)) OVER () AS value_share,
+       delivered_orders, lines, mean_line_price FROM a"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "seller_activation_cohorts": SELLER_ACTIVATION_COHORTS,
+    "category_revenue_mix": CATEGORY_REVENUE_MIX,
     "stage_leads": STAGE_LEADS,
     "stage_deals": STAGE_DEALS,
     "stage_orders": STAGE_ORDERS,
