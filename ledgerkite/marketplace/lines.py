@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerkite.marketplace.staging import SHIPPING_CUTOFF, shipping_limit_past_cutoff
 from ledgerkite.operators.describe import iqr_fences, iqr_outliers
+from ledgerkite.operators.joins import restrict_to_keys
 from ledgerkite.operators.ranks import join_on_keys
 
 CATEGORY = "product_category_name"
@@ -43,9 +44,17 @@ def price_outliers(lines: DataFrame, products: DataFrame, translation: DataFrame
 
 
 def late_lines_with_orders(lines: DataFrame, staged_orders: DataFrame, cutoff: dt.date = SHIPPING_CUTOFF) -> DataFrame:
-    """Raw lines with a shipping limit on or after ``cutoff``, each with every staged row of its order."""
-    late = lines.where(shipping_limit_past_cutoff(cutoff))
-    orders = staged_orders.select("order_id", "order_status", "order_purchase_date", "order_delivered_customer_date")
+    """Raw lines with a shipping limit on or after ``cutoff``, each with every staged row of its order.
+
+    Late lines are few. The text range predicate (equivalent for ``yyyy-MM-dd HH:mm:ss`` text)
+    reaches the Parquet scan, so row groups entirely before the cutoff are skipped; orders are
+    first reduced to the late lines' order ids with a size-checked broadcast semi join, so the
+    orders table is filtered where it is read instead of shuffled whole for a handful of matches.
+    """
+    prefilter = F.col("shipping_limit_date") >= F.lit(cutoff.isoformat())
+    late = lines.where(prefilter & shipping_limit_past_cutoff(cutoff))
+    needed = restrict_to_keys(staged_orders, late, ["order_id"])
+    orders = needed.select("order_id", "order_status", "order_purchase_date", "order_delivered_customer_date")
     return late.join(orders, "order_id", "left").select(
         "order_id",
         "order_item_id",

@@ -1,0 +1,29 @@
+"""Join helpers whose broadcast decisions are backed by a measured size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key set that may be shipped to every task; a few million ids stay well under the
+# memory a broadcast may take on an executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; stops counting once the bound is passed."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str], max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``keys`` (a left semi join).
+
+    When the distinct key set is small (checked, not assumed) it is broadcast, so ``big`` is
+    filtered where it is read and never shuffled; otherwise both sides are shuffled on the key.
+    """
+    distinct_keys = keys.select(*on).where(F.coalesce(*[F.col(c).isNotNull() for c in on])).distinct()
+    if fits_broadcast(distinct_keys, max_rows):
+        distinct_keys = F.broadcast(distinct_keys)
+    return big.join(distinct_keys, list(on), "left_semi")
