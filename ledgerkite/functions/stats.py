@@ -95,14 +95,6 @@ def round_to(c: Column | str, digits: int, half_even: bool = False) -> Column:
     return F.bround(_col(c), digits) if half_even else F.round(_col(c), digits)
 
 
-def null_safe_least(*cols: Column) -> Column:
-    """Minimum that is null when any input is null (``least`` skips nulls)."""
-    any_null = cols[0].isNull()
-    for c in cols[1:]:
-        any_null = any_null | c.isNull()
-    return F.when(~any_null, F.least(*cols))
-
-
 # Parameter-only helpers (no data involved).
 
 

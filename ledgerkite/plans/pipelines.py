@@ -53,6 +53,7 @@ def write_staged_tables(spark: SparkSession, folder: str, wh: Warehouse) -> dict
         audits.staging_reconciliation(r.purchases, staged["stage_orders"], r.order_lines, staged["stage_order_lines"])
     )
     checks.assert_no_late_limits(staged["stage_order_lines"])
+    checks.assert_same_rows(r.deals, staged["stage_deals"], "stage_deals")
     checks.assert_one_row_per_key(staged["stage_leads"], "mql_id", "stage_leads")
     return staged
 
