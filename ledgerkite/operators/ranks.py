@@ -44,6 +44,26 @@ def _window(by: Sequence[str]) -> Window:
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
 
 
+def bucketed_counts(
+    df: DataFrame,
+    value: str,
+    by: Iterable[str] = (),
+    aggregates: Mapping[str, Column] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """One row per (``by``..., ``value``) with ``rows``, extra aggregates and ``_bucket``: the
+    value's range within its stratum, cut by a sketch so ranges hold similar numbers of
+    distinct values."""
+    by = list(by)
+    extra = [expr.alias(name) for name, expr in (aggregates or {}).items()]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("rows"), *extra)
+    probs = [i / buckets for i in range(1, buckets)]
+    # The sketch only balances the ranges, so a coarse one (error 1/(4 buckets)) is enough.
+    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 4 * buckets).alias("_bounds"))
+    keyed = join_on_keys(counts, bounds, by)
+    return keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+
+
 def rank_table(
     df: DataFrame,
     value: str,
@@ -59,15 +79,7 @@ def rank_table(
     mid-rank is ``below + (rows + 1) / 2``.
     """
     by = list(by)
-    extra = [expr.alias(name) for name, expr in (aggregates or {}).items()]
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("rows"), *extra)
-
-    probs = [i / buckets for i in range(1, buckets)]
-    # The sketch only balances the ranges, so a coarse one (error 1/(4 buckets)) is enough.
-    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 4 * buckets).alias("_bounds"))
-    keyed = join_on_keys(counts, bounds, by)
-    keyed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
-
+    keyed = bucketed_counts(df, value, by, aggregates, buckets)
     per_bucket = keyed.groupBy(*by, "_bucket").agg(F.sum("rows").alias("_bucket_rows"))
     running = _window(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

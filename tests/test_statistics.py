@@ -24,7 +24,7 @@ from ledgerkite.operators.inference import (
     two_by_two_counts,
     yates_test,
 )
-from ledgerkite.operators.ranks import exact_quantiles, rank_table
+from ledgerkite.operators.ranks import bucketed_counts, exact_quantiles, rank_table
 
 
 def test_erfc_matches_python(spark):
@@ -276,3 +276,17 @@ def test_degenerate_strata_give_nulls_not_errors(spark):
     one_row = spark.createDataFrame([("a", 3, 4)], "k string, x bigint, y bigint")
     cell = chi_square_cells(one_row, "k", [(True, "x"), (False, "y")], "c").first()
     assert cell.dof == 0 and cell.chi2 is None and cell.p_value is None
+
+
+def test_hot_stratum_is_split_across_ranges(spark):
+    """A stratum with a third of all rows and many distinct values is cut into ranges of similar
+    size, so the running sums never see more than a small share of it in one partition."""
+    hot = spark.range(60000).select(F.lit("hot").alias("k"), (F.col("id") % 20000).cast("double").alias("v"))
+    cold = spark.range(120000).select((F.col("id") % 50).cast("string").alias("k"), (F.col("id") % 997).cast("double").alias("v"))
+    df = hot.unionByName(cold)
+    sizes = bucketed_counts(df, "v", ["k"], buckets=64).where(F.col("k") == "hot").groupBy("_bucket").count()
+    largest = sizes.agg(F.max("count")).first()[0]
+    assert sizes.count() >= 60
+    assert largest <= 3 * 20000 / 64
+    q = exact_quantiles(df.where(F.col("k") == "hot"), "v", [0.5], buckets=64).first()
+    assert q.q_0_5 == pytest.approx(np.percentile(np.arange(60000) % 20000, 50))
