@@ -131,7 +131,8 @@ def with_gmv_tier(fact: DataFrame) -> DataFrame:
 
 def seller_gmv_tiers(fact: DataFrame) -> DataFrame:
     """Activated sellers labelled by exact GMV quartile cut points, cut points repeated per row."""
-    activated = fact.where(F.col("activated") == 1).select("seller_id", "gmv", "activated")
+    # One row per seller: a seller won through several leads carries the same GMV on each.
+    activated = fact.where(F.col("activated") == 1).select("seller_id", "gmv", "activated").dropDuplicates(["seller_id"])
     return with_gmv_tier(activated).select("seller_id", "gmv", "gmv_tier", "q1", "q2", "q3")
 
 
