@@ -61,7 +61,24 @@ def bucketed_counts(
     # The sketch only balances the ranges, so a coarse one (error 1/(4 buckets)) is enough.
     bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 4 * buckets).alias("_bounds"))
     keyed = join_on_keys(counts, bounds, by)
-    return keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    return _with_bucket_index(keyed, "_bounds", value, len(probs)).drop("_bounds")
+
+
+def _with_bucket_index(df: DataFrame, bounds: str, value: str, n_bounds: int) -> DataFrame:
+    """Add ``_bucket`` = how many of the sorted ``bounds`` lie strictly below ``value``.
+
+    A binary search of log2(n_bounds) steps over ``try_element_at`` lookups, one column per step
+    so the expression stays linear; unlike a lambda over the array it compiles into the
+    generated code of the stage.
+    """
+    out = df.withColumn("_bucket", F.lit(0))
+    step = 1 << (max(n_bounds, 1).bit_length() - 1)
+    while step >= 1:
+        probe = F.col("_bucket") + F.lit(step)
+        below = F.coalesce(F.try_element_at(F.col(bounds), probe) < F.col(value), F.lit(False))
+        out = out.withColumn("_bucket", F.when((probe <= F.lit(n_bounds)) & below, probe).otherwise(F.col("_bucket")))
+        step >>= 1
+    return out
 
 
 def rank_table(
