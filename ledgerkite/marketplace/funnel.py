@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkite.functions.dates import days_between
@@ -306,3 +306,30 @@ def seller_activation_cohorts(fact: DataFrame, horizons: tuple[int, ...] = (30,
         safe_ratio("activated", "won").alias("activation_rate"),
         "median_days_to_activation",
     )
+
+
+def rep_segment_conversion(fact: DataFrame, min_won: int = 10) -> DataFrame:
+    """Per sales rep and declared business segment, for reps with at least ``min_won`` won
+    sellers overall: won, activated, activation rate and mean GMV per activated seller.
+
+    Won rows are aggregated per (rep, segment) first; the rep totals that decide which reps
+    qualify are a window over that small aggregate, not over the fact.
+    """
+    won = fact.where((F.col("is_won") == 1) & F.col("sr_id").isNotNull())
+    act = F.col("activated") == 1
+    agg = won.groupBy("sr_id", "business_segment").agg(
+        F.count(F.lit(1)).alias("won"),
+        F.count_if(act).alias("activated"),
+        F.avg(F.when(act, F.col("gmv").cast("double"))).alias("gmv_per_activated"),
+    )
+    rep_won = F.sum("won").over(Window.partitionBy("sr_id"))
+    qualified = agg.withColumn("rep_won", rep_won.cast("long")).where(F.col("rep_won") >= min_won)
+    return qualified.select(
+        "sr_id",
+        "business_segment",
+        "rep_won",
+        "won",
+        "activated",
+        safe_ratio("activated", "won").alias("activation_rate"),
+        "gmv_per_activated",
+    )

@@ -321,3 +321,7 @@ def seller_activation_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def category_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
     r = raw(spark, folder)
     return lines.category_revenue_mix(staged_lines(spark, folder), staged_orders(spark, folder), r.products, r.category_translation)
+
+
+def rep_segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.rep_segment_conversion(report_fact_of(spark, folder))

@@ -439,7 +439,16 @@ a AS (SELECT category, CAST(SUM(price) AS DECIMAL(28,2)) AS delivered_value, COU
 SELECT category, delivered_value, CAST(delivered_value AS DOUBLE) / SUM(CAST(delivered_value AS DOUBLE)) OVER () AS value_share,
        delivered_orders, lines, mean_line_price FROM a"""
 
+REP_SEGMENT_CONVERSION = f"""WITH {FUNNEL_FACT_CTES},
+a AS (SELECT sr_id, business_segment, COUNT(*) AS won, CAST(count_if(activated = 1) AS BIGINT) AS activated,
+             AVG(CASE WHEN activated = 1 THEN CAST(gmv AS DOUBLE) END) AS gmv_per_activated
+      FROM funnel_fact WHERE is_won = 1 AND sr_id IS NOT NULL GROUP BY sr_id, business_segment),
+r AS (SELECT *, CAST(SUM(won) OVER (PARTITION BY sr_id) AS BIGINT) AS rep_won FROM a)
+SELECT sr_id, business_segment, rep_won, won, activated, CAST(activated AS DOUBLE) / won AS activation_rate, gmv_per_activated
+FROM r WHERE rep_won >= 10"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "rep_segment_conversion": REP_SEGMENT_CONVERSION,
     "seller_activation_cohorts": SELLER_ACTIVATION_COHORTS,
     "category_revenue_mix": CATEGORY_REVENUE_MIX,
     "stage_leads": STAGE_LEADS,
