@@ -36,9 +36,12 @@ def folder(data_dir):
 
 
 @pytest.mark.parametrize("name,fn", _jobs(), ids=[n for n, _ in _jobs()])
-def test_no_python_in_plan(spark, folder, name, fn):
+def test_no_python_or_cartesian_in_plan(spark, folder, name, fn):
+    """No Python in any job, and no all-pairs product: the only nested-loop joins attach a
+    broadcast one-row aggregate."""
     plan = _plan(fn(spark, folder))
     assert not any(node in plan for node in PYTHON_NODES), name
+    assert "CartesianProduct" not in plan, name
 
 
 def test_status_filter_and_pruning_reach_the_scan(spark, folder):
