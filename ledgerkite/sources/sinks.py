@@ -51,16 +51,14 @@ def database_for_source(prefix: str, folder: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, as named by the session's ``spark.checkpoint.dir``.
 
-    When the session names none (a local session), it is set under the warehouse directory,
-    which is the session's other shared location.
+    A session that names none may only be a local one; it gets a folder under its warehouse.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    if current:
+        return current
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
 def overwrite_table(df: DataFrame, warehouse: Warehouse, name: str, bucket_by: tuple[str, int] | None = None) -> DataFrame:
