@@ -23,6 +23,8 @@ from ledgerkite.llm.tables import materialize, read_text_table
 
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+# ASCII marks that end a word and always form one part of their own; an apostrophe may not.
+_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,20 @@ class WordTokenizer:
         return ids
 
     def _word(self, word: str) -> bytes:
-        if any(s in word for s in self.specials):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        core = word.rstrip(_MARKS)
+        if core and core[-1].isalnum():
+            return self._core(core) + (self._part(word[len(core) :]) if len(core) < len(word) else b"")
+        return self._core(word)
+
+    def _core(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             return self._part(word.lower())
         return b"".join([self._part(p) for p, _ in self.split(self.normalize(word))])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
+        if any(s in text for s in self.specials):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.replace("\n", " ").split(" ")
         known = self.words
         try:
