@@ -1,8 +1,7 @@
 """Language-model scores by online logistic context mixing.
 
 A word is spelled bit by bit. For each bit, several predictors look up a hashed context (the last
-one to six bytes, or the last two with the kind of document) and answer with the log odds they have
-counted; gated weights add the answers up, and an adaptive map corrects what the sum gets wrong.
+one to six bytes) and answer with the log odds they have counted; gated weights add the answers up, and an adaptive map corrects what the sum gets wrong.
 The weights and the map are learnt online, in one pass over the corpus's distinct words.
 
 Words that the corpus has are also predicted by their counts, overall and among documents of the
@@ -15,14 +14,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerkite.llm.tables import LOWER, UPPER, in_fold, materialize, read_text_table
@@ -32,7 +29,8 @@ KINDS = 64
 END = " "  # no word holds a space, so it can stand for the end of a text
 _FOLD = str.maketrans(UPPER, LOWER)
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
-_ORDERS = (1, 2, 3, 4, 6, 2)  # bytes of context; the last predictor also sees the document's kind
+_ORDERS = (1, 2, 3, 4, 6)  # bytes of context within the word
+_GATES = 64  # place of the byte in the word, up to eight, and of the bit in the byte
 _SLOT_BITS = 18
 _CHUNK = 4096
 _STEPS = 24
@@ -84,68 +82,68 @@ def encode_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class Speller:
     """Bit predictors with their mixing weights and correction map."""
 
-    counts: np.ndarray  # (predictor, slot, bit)
-    weights: np.ndarray  # (gate, predictor)
-    refined: np.ndarray  # (gate, step of log odds, bit)
-
-    @staticmethod
-    def new() -> Speller:
-        shape = (len(_ORDERS), 2**_SLOT_BITS, 2)
+    def __init__(self, counts: np.ndarray | None = None, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
+        n = len(_ORDERS)
         odds = np.linspace(-8, 8, _STEPS)
         start = np.stack([1 / (1 + np.exp(odds)), 1 / (1 + np.exp(-odds))], axis=1) * 20
-        return Speller(np.zeros(shape, np.float32), np.full((64, len(_ORDERS)), 0.3), np.repeat(start[None], 64, axis=0))
+        # counts: (predictor, slot and bit); weights: (gate, predictor); refined: (gate and step of log odds, bit)
+        self.counts = np.zeros((n, 2 << _SLOT_BITS), np.float32) if counts is None else counts
+        self.weights = np.full((_GATES, n), 0.3) if weights is None else weights
+        self.refined = np.tile(start, (_GATES, 1)) if refined is None else refined
+        self.said: np.ndarray | None = None
 
-    def _bits(self, words: list[str], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def _bits(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
         """For each of the eight bits of every byte: word index, gate, slots and the bit itself."""
         raw = [b"" if w == END else w.encode("utf-8", "replace") for w in words]
         size = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
         flat = np.frombuffer(b" ".join(raw) + b" ", np.uint8).astype(np.uint64)
         owner = np.repeat(np.arange(len(raw)), size)
         place = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)
-        past = np.zeros(len(flat), np.uint64)
-        history = {0: past}
-        for back in range(1, 7):
+        past, history = np.zeros(len(flat), np.uint64), []
+        for back in range(1, max(_ORDERS) + 1):
             seen = np.zeros(len(flat), np.uint64)
-            seen[back:] = flat[:-back] if back < len(flat) else 0
+            seen[back:] = flat[:-back]
             past = past | np.where(place >= back, seen, 0) << np.uint64(8 * (back - 1))
-            history[back] = past
-        contexts = [history[o] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(o) for o in _ORDERS]
-        contexts[-1] = contexts[-1] + (kinds[owner].astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+            history.append(past)
+        contexts = [history[o - 1] * np.uint64(0x9E3779B97F4A7C15) for o in _ORDERS]
+        gates = np.minimum(place, _GATES // 8 - 1) * 8
         for bit in range(8):
-            node = (flat | np.uint64(256)) >> np.uint64(8 - bit)
-            slots = np.stack([(c ^ node * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0x165667B19E3779F9) >> np.uint64(64 - _SLOT_BITS) for c in contexts])
-            yield owner, np.minimum(place, 7) * 8 + bit, slots.astype(np.int64), (flat >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+            node = ((flat | np.uint64(256)) >> np.uint64(8 - bit)) * np.uint64(0xC2B2AE3D27D4EB4F)
+            slots = [((c ^ node) * np.uint64(0x165667B19E3779F9) >> np.uint64(64 - _SLOT_BITS)).view(np.int64) for c in contexts]
+            yield owner, gates + bit, slots, (flat >> np.uint64(7 - bit) & np.uint64(1)).view(np.int64)
 
-    def count(self, words: list[str], kinds: np.ndarray) -> None:
-        for _, _, slots, bit in self._bits(words, kinds):
-            for k, s in enumerate(slots):
-                np.add.at(self.counts[k], (s, bit), 1)
+    def count(self, words: list[str]) -> None:
+        for _, _, slots, bit in self._bits(words):
+            for table, slot in zip(self.counts, slots, strict=True):
+                np.add.at(table, 2 * slot + bit, np.float32(1))
 
-    def log10(self, words: list[str], kinds: np.ndarray, learn: float = 0.0) -> np.ndarray:
+    def log10(self, words: list[str], learn: float = 0.0) -> np.ndarray:
         """Log probability of spelling each word; with ``learn`` the words are predicted as if the
         counters had not seen them, and the weights and the map follow each outcome."""
-        total, rows = np.zeros(len(words)), np.arange(len(_ORDERS))[:, None]
-        for owner, gate, slots, bit in self._bits(words, kinds):
-            pair = self.counts[rows, slots]
+        if self.said is None:
+            self.said = np.log(self.counts[:, 1::2] + np.float32(0.2)) - np.log(self.counts[:, ::2] + np.float32(0.2))
+        total = np.zeros(len(words))
+        for owner, gate, slots, bit in self._bits(words):
             if learn:
-                pair = pair.copy()
-                pair[rows, np.arange(len(bit)), bit] = np.maximum(0, pair[rows, np.arange(len(bit)), bit] - 1)
-            said = np.log(pair[..., 1] + 0.2) - np.log(pair[..., 0] + 0.2)
-            odds = np.clip((self.weights[gate] * said.T).sum(axis=1), -7.9, 7.9)
+                own = [t[2 * s + bit] for t, s in zip(self.counts, slots, strict=True)]
+                less = [np.log((np.maximum(n, 1) - np.float32(0.8)) / (n + np.float32(0.2))) for n in own]
+                said = [t[s] + np.where(bit == 1, d, -d) for t, s, d in zip(self.said, slots, less, strict=True)]
+            else:
+                said = [t[s] for t, s in zip(self.said, slots, strict=True)]
+            odds = sum(self.weights[:, k][gate] * x for k, x in enumerate(said)).clip(-7.9, 7.9)
             p = 1 / (1 + np.exp(-odds))
-            step = np.rint((odds + 8) / 16 * (_STEPS - 1)).astype(np.int64)
-            seen = self.refined[gate, step]
-            final = (p + seen[:, 1] / seen.sum(axis=1)) / 2
+            step = gate * _STEPS + np.rint((odds + 8) * ((_STEPS - 1) / 16)).astype(np.int64)
+            final = (p + (self.refined[:, 1] / self.refined.sum(axis=1))[step]) / 2
             total += np.bincount(owner, np.log10(np.where(bit == 1, final, 1 - final)), len(words))
             if learn:
-                push = np.zeros_like(self.weights)
-                np.add.at(push, gate, (bit - p)[:, None] * said.T)
-                self.weights += learn * push / np.maximum(1, np.bincount(gate, minlength=64))[:, None]
-                np.add.at(self.refined, (gate, step, bit), 1)
+                uses = np.maximum(1, np.bincount(gate, minlength=_GATES))
+                for k, x in enumerate(said):
+                    self.weights[:, k] += learn * np.bincount(gate, (bit - p) * x, _GATES) / uses
+                self.refined[:, 1] += np.bincount(step, bit, len(self.refined))
+                self.refined[:, 0] += np.bincount(step, 1 - bit, len(self.refined))
         return total
 
 
@@ -153,9 +151,9 @@ def _sum_tables(lexicon: DataFrame) -> np.ndarray:
     """Counters over all distinct learnt words; partial tables are added in two levels."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        speller = Speller.new()
+        speller = Speller()
         for batch in batches:
-            speller.count(list(batch["word"]), batch["kind"].to_numpy())
+            speller.count(list(batch["word"]))
         chunks = speller.counts.reshape(-1, _CHUNK)
         yield pd.DataFrame({"chunk": np.arange(len(chunks)), "task": TaskContext.get().partitionId() % 64, "table": list(chunks)})
 
@@ -163,10 +161,10 @@ def _sum_tables(lexicon: DataFrame) -> np.ndarray:
         return group.iloc[:1].assign(table=[np.sum(np.stack(group["table"]), axis=0)])
 
     schema = "chunk long, task long, table array<float>"
-    parts = lexicon.where("kind_uses > 0").select("word", "kind").mapInPandas(count, schema)
+    parts = lexicon.where("uses > 0").select("word").mapInPandas(count, schema)
     parts = parts.groupBy("chunk", "task").applyInPandas(add, schema).groupBy("chunk").applyInPandas(add, schema)
     table = parts.toPandas().sort_values("chunk")
-    empty = Speller.new().counts
+    empty = Speller().counts
     return np.concatenate(list(table["table"])).astype(np.float32).reshape(empty.shape) if len(table) else empty
 
 
@@ -180,32 +178,34 @@ def _shares(experts: np.ndarray, mass: np.ndarray, rounds: int = 20) -> np.ndarr
 
 
 def score_words(lexicon: DataFrame, kind_totals: np.ndarray, distinct: int) -> DataFrame:
-    """Add ``base`` and ``mixed`` log10 probabilities to ``lexicon(kind, word, kind_uses, uses)``."""
+    """``base`` and ``mixed`` log10 probabilities of every ``word`` and ``kind`` of the lexicon.
+
+    ``lexicon`` has one row per word: its ``uses`` in learning, and the same per kind as two arrays.
+    """
     total = int(kind_totals.sum())
     sizes = np.maximum(kind_totals, 1)
     counts = lexicon.sparkSession.sparkContext.broadcast(_sum_tables(lexicon))
 
-    def experts(batch: pd.DataFrame, spelled: np.ndarray, unseen: int) -> np.ndarray:
-        kind, own, everywhere = (batch[c].to_numpy() for c in ("kind", "kind_uses", "uses"))
-        among = np.maximum(0, own - unseen) / sizes[kind]
-        return np.stack([among, np.maximum(0, everywhere - unseen) / max(1, total), 10**spelled], axis=1)
+    def experts(batch: pd.DataFrame, spelled: np.ndarray, unseen: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, kind, uses and each expert's probability for every word and kind."""
+        row = np.repeat(np.arange(len(batch)), batch["kinds"].map(len))
+        kind, own = np.concatenate(list(batch["kinds"])), np.concatenate(list(batch["kind_uses"]))
+        everywhere = np.maximum(0, batch["uses"].to_numpy() - unseen)[row] / max(1, total)
+        return row, kind, own, np.stack([np.maximum(0, own - unseen) / sizes[kind], everywhere, 10 ** spelled[row]], axis=1)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        speller, seen, rate = Speller.new(), [], 0.02
-        speller.counts = counts.value
+        speller, trusts = Speller(counts.value), []
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                spelled = speller.log10(list(part["word"]), part["kind"].to_numpy(), rate)
-            mass = part["kind_uses"].to_numpy(float)
-            seen.append(np.column_stack([experts(part, spelled, 1), mass]))
-        if seen:
-            table = np.concatenate(seen)
-            trust = _shares(table[:, :3], table[:, 3])
-            yield pd.DataFrame({"weights": [speller.weights.ravel()], "refined": [speller.refined.ravel()], "trust": [trust]})
+            parts = [speller.log10(list(batch["word"].iloc[at : at + 2000]), 0.02) for at in range(0, len(batch), 2000)]
+            if parts:
+                _, _, own, chances = experts(batch, np.concatenate(parts), 1)
+                trusts.append(np.append(_shares(chances, own) * own.sum(), own.sum()))
+        if trusts:
+            trust = np.sum(trusts, axis=0)
+            yield pd.DataFrame({"weights": [speller.weights.ravel()], "refined": [speller.refined.ravel()], "trust": [trust[:3] / trust[3]]})
 
     means = (
-        lexicon.where("kind_uses > 0")
+        lexicon.where("uses > 0")
         .mapInPandas(learn, "weights array<double>, refined array<double>, trust array<double>")
         .select(F.explode(F.array(*[F.struct(F.lit(k).alias("part"), F.col(k).alias("v")) for k in ("weights", "refined", "trust")])).alias("x"))
         .select("x.part", F.posexplode("x.v").alias("at", "v"))
@@ -214,7 +214,7 @@ def score_words(lexicon: DataFrame, kind_totals: np.ndarray, distinct: int) -> D
         .toPandas()
         .sort_values("at")
     )
-    new = Speller.new()
+    new = Speller()
     mean = lambda part, other: means["v"][means["part"] == part].to_numpy().reshape(other.shape) if len(means) else other
     weights, refined = mean("weights", new.weights), mean("refined", new.refined)
     trust = np.maximum(mean("trust", np.array([0.0, 0.0, 1.0])), 1e-4)
@@ -223,11 +223,15 @@ def score_words(lexicon: DataFrame, kind_totals: np.ndarray, distinct: int) -> D
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         speller = Speller(counts.value, weights, refined)
         for batch in batches:
-            spelled = speller.log10(list(batch["word"]), batch["kind"].to_numpy())
-            base = np.log10((batch["uses"].to_numpy() + 0.1) / (total + 0.1 * (distinct + 1)))
+            if batch.empty:
+                continue
+            spelled = speller.log10(list(batch["word"]))
+            row, kind, _, chances = experts(batch, spelled, 0)
+            uses = batch["uses"].to_numpy()[row]
             # A spelling too unlikely for a double keeps its own logarithm.
-            mixed = np.maximum(np.log10(np.maximum(experts(batch, spelled, 0) @ trust, 1e-300)), spelled + np.log10(trust[2]))
-            yield batch[["kind", "word", "uses"]].assign(base=base, mixed=mixed)
+            mixed = np.maximum(np.log10(np.maximum(chances @ trust, 1e-300)), spelled[row] + np.log10(trust[2]))
+            base = np.log10((uses + 0.1) / (total + 0.1 * (distinct + 1)))
+            yield pd.DataFrame({"kind": kind, "word": batch["word"].to_numpy()[row], "uses": uses, "base": base, "mixed": mixed})
 
     return lexicon.mapInPandas(score, "kind int, word string, uses long, base double, mixed double")
 
@@ -243,12 +247,13 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     """
     encoded = materialize(encode_documents(documents), "encoded")
     words = encoded.where("words is not null").select("block", F.explode("words").alias("w")).select("block", "w.*")
-    by_kind = words.repartition("word").groupBy("word", "kind").agg(F.sum("uses").alias("kind_uses"))
-    lexicon = materialize(by_kind.withColumn("uses", F.sum("kind_uses").over(W.partitionBy("word"))), "lexicon")
+    by_kind = words.repartition("word").groupBy("word", "kind").agg(F.sum("uses").alias("n"))
+    by_word = by_kind.groupBy("word").agg(F.sum("n").alias("uses"), F.collect_list(F.struct("kind", "n")).alias("k"))
+    lexicon = materialize(by_word.select("word", "uses", F.col("k.kind").alias("kinds"), F.col("k.n").alias("kind_uses")), "lexicon")
     totals = np.zeros(KINDS, np.int64)
-    for row in lexicon.groupBy("kind").agg(F.sum("kind_uses").alias("n")).collect():
+    for row in words.groupBy("kind").agg(F.sum("uses").alias("n")).collect():
         totals[row.kind] = row.n
-    distinct = lexicon.where("kind_uses > 0").select("word").distinct().count()
+    distinct = lexicon.where("uses > 0").count()
     scored = score_words(lexicon, totals, distinct)
     known = words.select("block", "kind", "word", "id").join(scored, ["word", "kind"]).select(
         F.col("block").alias("of"), "id", (F.col("uses") > 0).alias("known"), "base", "mixed", F.octet_length("word").alias("bytes")

@@ -8,8 +8,6 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
-
 from ledgerkite.llm.context_mixing import Speller, language_model_scores
 
 
@@ -41,14 +39,14 @@ def test_counts_baseline_and_gain(documents_of):
 
 
 def test_spelling_is_a_probability():
-    speller = Speller.new()
+    speller = Speller()
     words = ["ab", "abc", "b", "abab"] * 30
-    speller.count(words, np.zeros(len(words), np.int64))
+    speller.count(words)
     for _ in range(5):
-        speller.log10(words, np.zeros(len(words), np.int64), 0.02)
+        speller.log10(words, 0.02)
     # All continuations of a prefix share its probability, so single bytes and their ends sum to at most one.
     ones = [chr(c) for c in range(128) if c != 32]
-    p = 10 ** speller.log10(ones + [" "], np.zeros(len(ones) + 1, np.int64))
+    p = 10 ** speller.log10(ones + [" "])
     assert 0 < p.sum() <= 1.000001
 
 
