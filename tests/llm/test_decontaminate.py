@@ -15,7 +15,7 @@ DOCS = [
     (1, "x " + LONG.upper() + " y"), (2, "t0 t1 t2 t3 t4 t5 t6 t7 t8"), (3, "a short-item b SHORT item"), (4, None), (5, "the " * 30),
     (6, "q t5 t6 t7 t8 t9 t10 t11 t12 t13 t14 t16 t17"), (7, "É ß é ß"), (8, ""), (9, "item short"), (9, "short item"), (9, "short item"),
     (10, "t15 t16 t17 t18 t19 t20 t21 t22 t23 t24"), (11, "é ß"),
-]
+]
 
 
 def words(text):

@@ -12,7 +12,7 @@ from ledgerkite.llm.exact_dedup import exact_duplicates, rice_decode, rice_encod
 ROWS = [
     (1, "a b c"), (2, "abc "), (3, "a  b\tc\n"), (4, "abd"), (5, None), (6, ""), (7, " \r\n"), (8, "é"), (9, "é "),
     (10, "x" * 50_000), (11, "x " * 50_000), (12, "unique"), (13, "unique"), (13, "unique"), (14, "A b c"),
-]
+]
 
 
 def expected(rows):

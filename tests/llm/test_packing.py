@@ -17,7 +17,7 @@ TEXTS = [
     None, "", " ", "Hello, World! it's 'llama's", "é É ß ǅ İ Σίσυφος́ ́x", "a b c\x1cd\x85e\tf\x0bg", "<|endoftext|> x<|endoftext|>y",
     "日本語 テキスト 123 4a5", "word " * 9000, "x" * 3000, "\x00 ﻿‍🙂🙂", "re'lly we'd've 'S 'T",
     "end... (x) don't! ...' it's, é! ß?! e\u0301!! a'! 12! x_! !!! ½! ²? Ⅷ. ª, ٣!",
-]
+]
 
 
 def test_word_memory_changes_no_id():
