@@ -99,16 +99,17 @@ def duplicate_order_ids(purchases: DataFrame) -> DataFrame:
 def conflicting_order_values(purchases: DataFrame) -> DataFrame:
     """Orders with several distinct customers or statuses.
 
-    Distinct values are collected as sets per order (a handful of rows each), which merge
-    map-side; the sorted status set is the reported list and its size the status count.
+    Customers are only counted, so an id shared by a large part of all rows needs no more memory;
+    the set of statuses is bounded by their domain and is reported as a sorted list.
     """
-    agg = purchases.groupBy("order_id").agg(
-        F.collect_set("customer_id").alias("_customers"),
-        F.array_sort(F.collect_set("order_status")).alias("statuses"),
+    per_customer = purchases.groupBy("order_id", "customer_id").agg(F.collect_set("order_status").alias("_statuses"))
+    agg = per_customer.groupBy("order_id").agg(
+        F.count("customer_id").alias("n_customers"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_statuses")))).alias("statuses"),
     )
     out = agg.select(
         "order_id",
-        F.size("_customers").cast("long").alias("n_customers"),
+        "n_customers",
         F.size("statuses").cast("long").alias("n_statuses"),
         "statuses",
     )

@@ -189,8 +189,8 @@ def landing_page_coverage(fact: DataFrame, min_leads: int = 20) -> DataFrame:
         F.coalesce(F.sum("leads"), F.lit(0)).alias("_leads"),
     )
     rows = F.array(
-        F.struct(F.lit("at_least_min").alias("band"), F.col("_p1").alias("pages"), F.col("_l1").cast("long").alias("leads")),
-        F.struct(F.lit("below_min").alias("band"), F.col("_p0").alias("pages"), F.col("_l0").cast("long").alias("leads")),
+        F.struct(F.lit("at_least_min").alias("band"), F.col("_p1").alias("pages"), F.coalesce("_l1", F.lit(0)).cast("long").alias("leads")),
+        F.struct(F.lit("below_min").alias("band"), F.col("_p0").alias("pages"), F.coalesce("_l0", F.lit(0)).cast("long").alias("leads")),
     )
     return agg.select("_pages", "_leads", F.inline(rows)).select(
         "band",
@@ -256,21 +256,23 @@ def rep_cycle_correlation(reps: DataFrame) -> DataFrame:
     return agg.select("n_reps", clamped.alias("pearson_r"))
 
 
-def funnel_quality(fact: DataFrame, summary: DataFrame, staged_orders: DataFrame, raw_leads: DataFrame) -> DataFrame:
-    """Negative cycles, never-activated and zombie sellers, wins after the order data ends."""
+def funnel_quality(fact: DataFrame, staged_orders: DataFrame, raw_leads: DataFrame) -> DataFrame:
+    """Negative cycles, never-activated and zombie sellers, wins after the order data ends.
+
+    A won lead without a delivered-order count has no row in the seller summary the fact was built on.
+    """
     won = F.col("is_won") == 1
-    with_summary = fact.join(summary.select("seller_id").withColumn("_has_summary", F.lit(True)), "seller_id", "left")
     order_end = staged_orders.agg(F.max("order_purchase_date").alias("order_data_end"))
     null_origin = raw_leads.agg(F.count_distinct(F.when(F.col("origin").isNull(), F.col("mql_id"))).alias("null_origin_raw"))
-    joined = join_on_keys(join_on_keys(with_summary, order_end, []), null_origin, [])
-    return joined.groupBy("order_data_end", "null_origin_raw").agg(
+    counts = join_on_keys(fact, order_end, []).agg(
         F.count(F.lit(1)).alias("leads"),
         F.count_if(won).alias("won"),
         F.count_if(won & (F.col("won_date") < F.col("first_contact_date"))).alias("negative_cycles"),
         F.count_if(won & (F.col("activated") == 0)).alias("not_activated"),
-        F.count_if(won & F.col("_has_summary").isNull()).alias("zombies"),
+        F.count_if(won & F.col("t_orders_delivered").isNull()).alias("zombies"),
         F.count_if(won & (F.col("won_date") > F.col("order_data_end"))).alias("won_after_order_end"),
-    ).select("leads", "won", "negative_cycles", "not_activated", "zombies", "order_data_end", "won_after_order_end", "null_origin_raw")
+    )
+    return join_on_keys(join_on_keys(counts, order_end, []), null_origin, []).select("leads", "won", "negative_cycles", "not_activated", "zombies", "order_data_end", "won_after_order_end", "null_origin_raw")
 
 
 def zombie_sellers(deals: DataFrame, summary: DataFrame, raw_lines: DataFrame) -> DataFrame:

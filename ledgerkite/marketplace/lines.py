@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerkite.marketplace.staging import SHIPPING_CUTOFF, shipping_limit_past_cutoff
 from ledgerkite.operators.describe import iqr_fences, iqr_outliers
-from ledgerkite.operators.joins import restrict_to_keys
 from ledgerkite.operators.ranks import join_on_keys
 
 CATEGORY = "product_category_name"
@@ -27,18 +26,30 @@ def lines_with_category(lines: DataFrame, products: DataFrame, translation: Data
     return with_cat.join(translation.select(CATEGORY, CATEGORY_EN), CATEGORY, "left")
 
 
+def priced_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Number of ``lines`` per product and price, with the product's category.
+
+    Counting before the join means that a product on a large share of all lines is a few rows.
+    """
+    counts = lines.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.join(products.select("product_id", CATEGORY), "product_id", "left")
+
+
 def category_price_quartiles(lines: DataFrame, products: DataFrame, approximate: bool = False) -> DataFrame:
     """Exact (or sketch) price quartiles and 1.5 IQR fences per category over all lines;
     lines without a product or category form one null group."""
-    with_cat = lines.join(products.select("product_id", CATEGORY), "product_id", "left").select(CATEGORY, "price")
-    fences = iqr_fences(with_cat, "price", [CATEGORY], approximate=approximate)
+    if approximate:
+        with_cat = lines.join(products.select("product_id", CATEGORY), "product_id", "left").select(CATEGORY, "price")
+        fences = iqr_fences(with_cat, "price", [CATEGORY], approximate=True)
+    else:
+        fences = iqr_fences(priced_products(lines, products), "price", [CATEGORY], weight="lines")
     return fences.select(CATEGORY, F.col("n").alias("lines"), "q1", "q3", "iqr", "low_fence", "high_fence")
 
 
 def price_outliers(lines: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Lines priced strictly outside their category's fences, null category included, repeats kept."""
-    with_cat = lines.select("product_id", "price").join(products.select("product_id", CATEGORY), "product_id", "left")
-    outliers = iqr_outliers(with_cat, "price", [CATEGORY])
+    outliers = iqr_outliers(priced_products(lines, products), "price", [CATEGORY], weight="lines")
+    outliers = outliers.select("product_id", "price", CATEGORY, F.explode(F.sequence(F.lit(1), F.col("lines").cast("int"))))
     named = outliers.join(translation.select(CATEGORY, CATEGORY_EN), CATEGORY, "left")
     return named.select("product_id", "price", F.lit("outlier").alias("price_flag"), CATEGORY, CATEGORY_EN)
 
@@ -48,12 +59,12 @@ def late_lines_with_orders(lines: DataFrame, staged_orders: DataFrame, cutoff: d
 
     Late lines are few. The text range predicate (equivalent for ``yyyy-MM-dd HH:mm:ss`` text)
     reaches the Parquet scan, so row groups entirely before the cutoff are skipped; orders are
-    first reduced to the late lines' order ids with a size-checked broadcast semi join, so the
-    orders table is filtered where it is read instead of shuffled whole for a handful of matches.
+    first reduced to the late lines' order ids by a semi join, which Spark broadcasts when it
+    measures few ids, so the orders table is then filtered where it is read.
     """
     prefilter = F.col("shipping_limit_date") >= F.lit(cutoff.isoformat())
     late = lines.where(prefilter & shipping_limit_past_cutoff(cutoff))
-    needed = restrict_to_keys(staged_orders, late, ["order_id"])
+    needed = staged_orders.join(late.select("order_id"), "order_id", "left_semi")
     orders = needed.select("order_id", "order_status", "order_purchase_date", "order_delivered_customer_date")
     return late.join(orders, "order_id", "left").select(
         "order_id",

@@ -66,11 +66,13 @@ def group_size_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return describe_exact(sizes, "group_rows")
 
 
-def iqr_fences(df: DataFrame, col: str, by: Iterable[str] = (), k: float = 1.5, approximate: bool = False) -> DataFrame:
-    """Per stratum: n, q1, q3, iqr and the ``k``·IQR fences."""
+def iqr_fences(df: DataFrame, col: str, by: Iterable[str] = (), k: float = 1.5, approximate: bool = False, weight: str | None = None) -> DataFrame:
+    """Per stratum: n, q1, q3, iqr and the ``k``·IQR fences; ``weight`` as in the exact quantiles."""
     by = list(by)
-    quantile_op = approx_quantiles if approximate else exact_quantiles
-    qs = quantile_op(df, col, (0.25, 0.75), by, names=["q1", "q3"])
+    if approximate:
+        qs = approx_quantiles(df, col, (0.25, 0.75), by, names=["q1", "q3"])
+    else:
+        qs = exact_quantiles(df, col, (0.25, 0.75), by, names=["q1", "q3"], weight=weight)
     iqr = F.col("q3") - F.col("q1")
     return qs.select(
         *by,
@@ -83,14 +85,14 @@ def iqr_fences(df: DataFrame, col: str, by: Iterable[str] = (), k: float = 1.5,
     )
 
 
-def iqr_outliers(df: DataFrame, col: str, by: Iterable[str] = (), k: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, col: str, by: Iterable[str] = (), k: float = 1.5, weight: str | None = None) -> DataFrame:
     """Rows of ``df`` strictly outside their stratum's ``k``·IQR fences (null strata included).
 
     The fence table has one row per stratum and is joined back null-safely, so rows whose
     stratum key is null are compared with the null stratum's fences.
     """
     by = list(by)
-    fences = iqr_fences(df, col, by, k).select(*by, "low_fence", "high_fence")
+    fences = iqr_fences(df, col, by, k, weight=weight).select(*by, "low_fence", "high_fence")
     joined = join_on_keys(df, fences, by)
     v = F.col(col)
     return joined.where((v < F.col("low_fence")) | (v > F.col("high_fence"))).drop("low_fence", "high_fence")
@@ -112,12 +114,14 @@ def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     hi = F.col("q3") + F.lit(k) * F.col("iqr")
     v = F.col(col)
     joined = join_on_keys(df.where(v.isNotNull()).select(col), fences, [])
-    return joined.groupBy("q1", "median", "q3", "iqr").agg(
+    outside = joined.agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
         F.count_if(v < lo).alias("low_outliers"),
         F.count_if(v > hi).alias("high_outliers"),
     )
+    both = join_on_keys(outside, fences, [], how="left")
+    return both.select("q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "low_outliers", "high_outliers")
 
 
 def level_counts(df: DataFrame, column: str, levels: Sequence, count_if: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:

@@ -140,13 +140,15 @@ def mann_whitney(df: DataFrame, value: str, group: Column, by: Iterable[str] = (
         F.sum("_c0").alias("n0"),
         F.sum(F.col("_c1").cast("double") * midrank()).alias("_r1"),
         F.sum(tie_term()).alias("_ties"),
+        F.count(F.lit(1)).alias("_values"),
     )
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
     n = n1 + n0
     u = F.col("_r1") - n1 * (n1 + 1) / 2
     var = n1 * n0 / 12 * ((n + 1) - _div(F.col("_ties"), n * (n - 1)))
     ok = (F.col("n1") > 0) & (F.col("n0") > 0)
-    sigma = F.when(ok, F.sqrt(var))
+    # With one distinct value the variance is 0, whatever rounding makes of it in a large stratum.
+    sigma = F.when(ok & (F.col("_values") > 1), F.sqrt(F.greatest(var, F.lit(0.0))))
     z = F.when(sigma > 0, _div(F.abs(u - n1 * n0 / 2) - F.lit(0.5), sigma))
     p = F.least(F.lit(1.0), F.lit(2.0) * normal_cdf(-z))
     return agg.select(

@@ -50,13 +50,15 @@ def bucketed_counts(
     by: Iterable[str] = (),
     aggregates: Mapping[str, Column] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per (``by``..., ``value``) with ``rows``, extra aggregates and ``_bucket``: the
     value's range within its stratum, cut by a sketch so ranges hold similar numbers of
     distinct values."""
     by = list(by)
     extra = [expr.alias(name) for name, expr in (aggregates or {}).items()]
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("rows"), *extra)
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(rows.alias("rows"), *extra)
     probs = [i / buckets for i in range(1, buckets)]
     # The sketch only balances the ranges, so a coarse one (error 1/(4 buckets)) is enough.
     bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 4 * buckets).alias("_bounds"))
@@ -87,16 +89,18 @@ def rank_table(
     by: Iterable[str] = (),
     aggregates: Mapping[str, Column] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per (``by``..., ``value``) over non-null values.
 
     Columns: the keys, ``value``, ``rows`` (rows holding that value), any extra ``aggregates``
     (name -> aggregate expression over those rows), ``below`` = rows of the same stratum with a
     strictly smaller value, and ``stratum_rows`` = non-null rows of the stratum. A value's
-    mid-rank is ``below + (rows + 1) / 2``.
+    mid-rank is ``below + (rows + 1) / 2``. ``weight`` names a column that says how many rows each
+    row of ``df`` stands for.
     """
     by = list(by)
-    keyed = bucketed_counts(df, value, by, aggregates, buckets)
+    keyed = bucketed_counts(df, value, by, aggregates, buckets, weight)
     per_bucket = keyed.groupBy(*by, "_bucket").agg(F.sum("rows").alias("_bucket_rows"))
     running = _window(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -130,6 +134,7 @@ def exact_quantiles(
     by: Iterable[str] = (),
     names: Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles (position (n-1)p of the sorted values), one row per stratum.
 
@@ -138,7 +143,7 @@ def exact_quantiles(
     """
     by = list(by)
     names = list(names) if names is not None else [f"q_{str(p).replace('.', '_')}" for p in probs]
-    ranked = rank_table(df, value, by, buckets=buckets).withColumnRenamed("stratum_rows", "n")
+    ranked = rank_table(df, value, by, buckets=buckets, weight=weight).withColumnRenamed("stratum_rows", "n")
     v = F.col(value).cast("double")
     reach = F.col("below") + F.col("rows")
     aggs = [F.max("n").alias("n")]
@@ -162,31 +167,16 @@ def approx_quantiles(
     by: Iterable[str] = (),
     names: Sequence[str] | None = None,
     relative_error: float = 0.0001,
-    exact_below: int = 10_000,
 ) -> DataFrame:
     """Sketch quantiles: each result is a value of its stratum whose rank is close to (n-1)p.
 
-    Strata with more than ``exact_below`` values use a mergeable quantile sketch
-    (``percentile_approx``): rank error ``relative_error`` * n plus the sketch's one-rank
-    convention, bounded memory per stratum. Smaller strata, where one rank is a large share of
-    n, take the value at the nearest rank exactly from their sorted values; a cheap count decides
-    which strata are small, so no large stratum is ever collected.
+    One mergeable sketch (``percentile_approx``) per stratum, whatever its size: memory is bounded
+    and the rank error is at most ``relative_error`` * n, and half a rank where the sketch is exact.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q_{str(p).replace('.', '_')}" for p in probs]
-    accuracy = int(round(1.0 / relative_error))
-    values = df.where(F.col(value).isNotNull())
-    sizes = values.groupBy(*by).agg((F.count(F.lit(1)) <= F.lit(exact_below)).alias("_small"))
-    flagged = join_on_keys(values, sizes, by)
-    v = F.col(value).cast("double")
-    out = flagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(v, list(probs), accuracy).alias("_sketch"),
-        F.sort_array(F.collect_list(F.when(F.col("_small"), v))).alias("_sorted"),
-    )
-    cols = [*by, "n"]
-    for i, (p, name) in enumerate(zip(probs, names)):
-        nearest = F.round((F.col("n") - 1).cast("double") * F.lit(float(p))).cast("int") + 1
-        exact = F.element_at(F.col("_sorted"), nearest)
-        cols.append(F.when(F.size("_sorted") > 0, exact).otherwise(F.col("_sketch")[i]).alias(name))
-    return out.select(*cols)
+    # The sketch takes the value at rank ceil(np). Just above np that is never more than half a rank from (n-1)p.
+    targets = [p + 1e-9 if p < 0.5 else p for p in probs]
+    sketch = F.percentile_approx(F.col(value).cast("double"), targets, int(round(1.0 / relative_error)))
+    out = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_sketch"))
+    return out.select(*by, "n", *[F.col("_sketch")[i].alias(name) for i, name in enumerate(names)])

@@ -121,7 +121,10 @@ def type_count_tests(patient_counts: DataFrame, groups: tuple[int, ...] = (1, 2,
         F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), expr.alias("value")) for name, expr in measures.items()])),
     )
     kw = kruskal_wallis(long, "value", "number_unique_types", list(groups), ["measure"])
-    return kw.select("measure", "n1", "n2", "n3", "h", "dof", "p_value")
+    # A measure without any patient still has its row.
+    listed = patient_counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, measures))).alias("measure"))
+    sizes = [F.coalesce(f"n{i + 1}", F.lit(0)).alias(f"n{i + 1}") for i in range(len(groups))]
+    return listed.join(kw, "measure", "left").select("measure", *sizes, "h", "dof", "p_value")
 
 
 def screening_uplift_test(targeted_rows: DataFrame, types: tuple[str, ...] = TESTED_TYPES, min_cell: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkite.plans._common import warehouse
 from ledgerkite.sources.schemas import RAW_SCHEMAS
-from ledgerkite.sources.sinks import checkpoint_root, database_for_source, load_tables
+from ledgerkite.sources.sinks import load_tables
 from ledgerkite.sources.tables import read_table
 from ledgerkite.streaming.incremental_orders import incremental_order_load as run_incremental_load
 
@@ -44,12 +44,14 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the purchase exports of ``folder`` into a staged orders table and return it.
 
     Exports are the files matching ``purchases*.parquet``; a later export dropped next to the
-    first is picked up by the next run. The table and its checkpoint are tied to the folder, so
-    rerunning resumes instead of reloading.
+    first is picked up by the next run. The progress lies beside the table, so a rerun resumes and
+    a new table location loads everything. Readers find the table by name in the warehouse.
     """
-    tag = database_for_source("orders_stream", folder)
     wh = warehouse(spark, folder, "marketplace")
     table_path = wh.path("stage_orders_incremental")
-    checkpoint = f"{checkpoint_root(spark).rstrip('/')}/{tag}"
     source = os.path.join(folder, "purchases*.parquet")
-    return run_incremental_load(spark, source, table_path, checkpoint)
+    loaded = run_incremental_load(spark, source, table_path, f"{table_path}__progress")
+    name = wh.qualified("stage_orders_incremental")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=table_path, source="parquet", schema=loaded.schema)
+    return loaded

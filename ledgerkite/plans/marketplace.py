@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkite.marketplace import audits, checks, funnel, lines, sellers, staging
+from ledgerkite.marketplace import audits, checks, funnel, lines, outcomes, sellers, staging
 from ledgerkite.operators.quality import join_coverage
 from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.sinks import create_view, overwrite_table
@@ -218,7 +218,7 @@ def rep_cycle_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality counts of the funnel fact."""
-    return funnel.funnel_quality(report_fact_of(spark, folder), summary_of(spark, folder), staged_orders(spark, folder), raw(spark, folder).leads)
+    return funnel.funnel_quality(report_fact_of(spark, folder), staged_orders(spark, folder), raw(spark, folder).leads)
 
 
 # Audits of raw tables.
@@ -371,3 +371,32 @@ def category_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
 def rep_segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rep conversion per declared business segment."""
     return funnel.rep_segment_conversion(report_fact_of(spark, folder))
+
+
+# Won and lost leads, and what became of the sellers.
+
+
+def sdr_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rate, sales cycle and activation per development rep."""
+    return outcomes.sdr_performance(report_fact_of(spark, folder), raw(spark, folder).lost_leads)
+
+
+def rep_origin_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Results per closing rep and lead origin beside what the origin would lead one to expect."""
+    return outcomes.rep_origin_conversion(report_fact_of(spark, folder), raw(spark, folder).lost_leads)
+
+
+def landing_page_cycle_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing pages with unusually short or long sales cycles."""
+    return outcomes.landing_page_cycle_outliers(report_fact_of(spark, folder))
+
+
+def loss_reasons_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Why leads of each origin are lost."""
+    r = raw(spark, folder)
+    return outcomes.loss_reasons_by_origin(staged_leads(spark, folder), r.deals, r.lost_leads)
+
+
+def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Late deliveries and review scores per seller."""
+    return outcomes.seller_delivery_scorecard(staged_lines(spark, folder), staged_orders(spark, folder), raw(spark, folder).order_reviews)

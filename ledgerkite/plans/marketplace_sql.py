@@ -447,6 +447,55 @@ r AS (SELECT *, CAST(SUM(won) OVER (PARTITION BY sr_id) AS BIGINT) AS rep_won FR
 SELECT sr_id, business_segment, rep_won, won, activated, CAST(activated AS DOUBLE) / won AS activation_rate, gmv_per_activated
 FROM r WHERE rep_won >= 10"""
 
+CLOSED_LEADS_CTE = r""",
+closed AS (
+  SELECT mql_id, origin, sdr_id, sr_id, is_won, activated, sales_cycle_days FROM funnel_fact WHERE is_won = 1
+  UNION ALL
+  SELECT f.mql_id, f.origin, l.sdr_id, l.sr_id, 0, 0, NULL FROM funnel_fact f JOIN lost_leads l USING (mql_id) WHERE f.is_won = 0)"""
+
+SDR_PERFORMANCE = f"""WITH {FUNNEL_FACT_CTES}{CLOSED_LEADS_CTE}
+SELECT sdr_id, SUM(is_won) AS won, SUM(1 - is_won) AS lost, AVG(CAST(is_won AS DOUBLE)) AS win_rate,
+       COUNT(sales_cycle_days) AS n_cycles, quantile_cont(sales_cycle_days, 0.25) AS q1_days,
+       quantile_cont(sales_cycle_days, 0.5) AS median_days, quantile_cont(sales_cycle_days, 0.75) AS q3_days,
+       SUM(activated) AS activated, CAST(SUM(activated) AS DOUBLE) / NULLIF(SUM(is_won), 0) AS activation_rate
+FROM closed GROUP BY sdr_id"""
+
+REP_ORIGIN_CONVERSION = f"""WITH {FUNNEL_FACT_CTES}{CLOSED_LEADS_CTE},
+own AS (SELECT sr_id, origin, SUM(is_won) AS won, SUM(1 - is_won) AS lost, SUM(activated) AS activated
+        FROM closed WHERE sr_id IS NOT NULL GROUP BY ALL)
+SELECT sr_id, origin, won, lost, CAST(won AS DOUBLE) / (won + lost) AS win_rate, activated,
+       CAST(activated AS DOUBLE) / NULLIF(won, 0) AS activation_rate,
+       (won + lost) * CAST(SUM(won) OVER o AS DOUBLE) / SUM(won + lost) OVER o AS expected_won,
+       COALESCE(won * CAST(SUM(activated) OVER o AS DOUBLE) / NULLIF(SUM(won) OVER o, 0), 0) AS expected_activated
+FROM own WINDOW o AS (PARTITION BY origin)"""
+
+LANDING_PAGE_CYCLE_OUTLIERS = f"""WITH {FUNNEL_FACT_CTES},
+pages AS (SELECT landing_page_id, COUNT(*) AS leads, COUNT(sales_cycle_days) AS n_cycles, quantile_cont(sales_cycle_days, 0.5) AS median_days
+          FROM funnel_fact GROUP BY landing_page_id),
+q AS (SELECT quantile_cont(median_days, 0.25) AS q1, quantile_cont(median_days, 0.75) AS q3 FROM pages WHERE n_cycles > 0)
+SELECT landing_page_id, leads, n_cycles, median_days, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
+FROM pages, q WHERE median_days < q1 - 1.5 * (q3 - q1) OR median_days > q3 + 1.5 * (q3 - q1)"""
+
+LOSS_REASONS_BY_ORIGIN = f"""WITH {STAGED_LEADS_CTE},
+lost AS (
+  SELECT s.origin, l.sr_id, CAST(substr(l.lost_date, 1, 10) AS DATE) - s.first_contact_date AS days,
+         COALESCE(NULLIF(lower(trim(l.loss_reason)), ''), 'unknown') AS loss_reason
+  FROM staged_leads s JOIN lost_leads l USING (mql_id) WHERE s.mql_id NOT IN (SELECT mql_id FROM deals WHERE mql_id IS NOT NULL))
+SELECT origin, loss_reason, COUNT(*) AS lost, CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY origin) AS share,
+       COUNT(sr_id) AS reached_rep, quantile_cont(CASE WHEN days >= 0 THEN days END, 0.5) AS median_days
+FROM lost GROUP BY origin, loss_reason"""
+
+SELLER_DELIVERY_SCORECARD = f"""WITH {STAGED_ORDERS_CTE},
+arrived AS (SELECT order_id, MAX(order_delivered_customer_date) AS arrival, MAX(order_estimated_delivery_date) AS promise
+            FROM staged_orders WHERE order_status = 'delivered' GROUP BY order_id),
+sold AS (SELECT DISTINCT seller_id, order_id FROM order_lines WHERE seller_id IS NOT NULL),
+reviewed AS (SELECT seller_id, COUNT(*) AS reviews, AVG(review_score) AS mean_score
+             FROM sold JOIN arrived USING (order_id) JOIN order_reviews USING (order_id) GROUP BY seller_id)
+SELECT s.seller_id, COUNT(*) AS delivered, COUNT(arrival) AS timed, count_if(arrival > promise) AS late,
+       CAST(count_if(arrival > promise) AS DOUBLE) / NULLIF(COUNT(arrival), 0) AS late_rate,
+       COALESCE(ANY_VALUE(r.reviews), 0) AS reviews, ANY_VALUE(r.mean_score) AS mean_score
+FROM sold s JOIN arrived USING (order_id) LEFT JOIN reviewed r USING (seller_id) GROUP BY s.seller_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "rep_segment_conversion": REP_SEGMENT_CONVERSION,
     "seller_activation_cohorts": SELLER_ACTIVATION_COHORTS,
@@ -470,6 +519,11 @@ REFERENCE_SQL: dict[str, str] = {
     "seller_gmv_tiers": SELLER_GMV_TIERS,
     "zombie_sellers": ZOMBIE_SELLERS,
     "funnel_quality": FUNNEL_QUALITY,
+    "sdr_performance": SDR_PERFORMANCE,
+    "rep_origin_conversion": REP_ORIGIN_CONVERSION,
+    "landing_page_cycle_outliers": LANDING_PAGE_CYCLE_OUTLIERS,
+    "loss_reasons_by_origin": LOSS_REASONS_BY_ORIGIN,
+    "seller_delivery_scorecard": SELLER_DELIVERY_SCORECARD,
     "seller_join_coverage": SELLER_JOIN_COVERAGE,
     "order_chronology_violations": ORDER_CHRONOLOGY_VIOLATIONS,
     "order_quality_report": ORDER_QUALITY_REPORT,

@@ -78,7 +78,6 @@ def funnel_reporting(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact once, then write every funnel report from it; returns (table, rows)."""
     wh = warehouse(spark, folder, "marketplace")
     fact = marketplace_elt(spark, folder)
-    summary = spark.table(wh.qualified("seller_order_summary"))
     orders = spark.table(wh.qualified("stage_orders"))
     reps = overwrite_table(funnel.rep_performance(fact), wh, "rep_performance")
     reports = {
@@ -90,7 +89,7 @@ def funnel_reporting(spark: SparkSession, folder: str) -> DataFrame:
         "sales_cycle_by_origin": funnel.sales_cycle_by_origin(fact),
         "rep_cycle_correlation": funnel.rep_cycle_correlation(reps),
         "seller_gmv_tiers": funnel.seller_gmv_tiers(fact),
-        "funnel_quality": funnel.funnel_quality(fact, summary, orders, raw(spark, folder).leads),
+        "funnel_quality": funnel.funnel_quality(fact, orders, raw(spark, folder).leads),
     }
     written = {"funnel_fact": fact, "rep_performance": reps}
     written.update(write_tables(reports, wh))

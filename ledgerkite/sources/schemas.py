@@ -78,6 +78,24 @@ OUTREACH_LOG = _schema(
     ("reached_ind", S),
 )
 
+LOST_LEADS = _schema(
+    ("mql_id", S),
+    ("sdr_id", S),
+    ("sr_id", S),
+    ("lost_date", S),
+    ("loss_reason", S),
+)
+
+ORDER_REVIEWS = _schema(
+    ("review_id", S),
+    ("order_id", S),
+    ("review_score", L),
+    ("review_comment_title", S),
+    ("review_comment_message", S),
+    ("review_creation_date", S),
+    ("review_answer_timestamp", S),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "leads": LEADS,
     "deals": DEALS,
@@ -86,6 +104,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "category_translation": CATEGORY_TRANSLATION,
     "outreach_log": OUTREACH_LOG,
+    "lost_leads": LOST_LEADS,
+    "order_reviews": ORDER_REVIEWS,
 }
 
 MARKETPLACE_TABLES = ("leads", "deals", "purchases", "order_lines", "products", "category_translation")

@@ -1,8 +1,9 @@
 """Table sinks: truncate-and-load tables, views, and where they live.
 
 Tables are external Parquet tables under the session's warehouse directory
-(``spark.sql.warehouse.dir``), which on a cluster is shared storage. Writes replace the previous
-contents, so rerunning a load, or restarting one that failed, leaves the same table.
+(``spark.sql.warehouse.dir``), which on a cluster is shared storage. A write makes a new version
+and then moves the name to it, so rerunning a load, or restarting one that failed, leaves the same
+table and never a half-written one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -61,35 +64,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
+_REPOINTING = threading.Lock()
+
+
 def overwrite_table(df: DataFrame, warehouse: Warehouse, name: str, bucket_by: tuple[str, int] | None = None) -> DataFrame:
-    """Truncate-and-load ``df`` into ``warehouse.name``; returns the table as written.
+    """Truncate-and-load ``df`` into ``warehouse.name``; returns the version just written.
+
+    Each version gets a folder of its own, and the name moves to it only after the write has
+    succeeded: a failed load leaves the earlier table in place, loads may overlap, and a DataFrame
+    over an earlier version stays readable. Old versions are left for the warehouse's own
+    retention.
 
     ``bucket_by=(column, buckets)`` writes the table bucketed and sorted on a key so later joins
     and aggregations on that key read co-located data without a shuffle.
     """
     spark = df.sparkSession
-    table = warehouse.qualified(name)
-    writer = df.write.mode("overwrite").format("parquet").option("path", warehouse.path(name))
+    version = f"{name}__{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").option("path", f"{warehouse.path(name)}/{version}")
     if bucket_by is not None:
         column, buckets = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer.saveAsTable(table)
-    return spark.table(table)
+    writer.saveAsTable(warehouse.qualified(version))
+    with _REPOINTING:
+        spark.sql(f"DROP TABLE IF EXISTS {warehouse.qualified(name)}")
+        spark.sql(f"ALTER TABLE {warehouse.qualified(version)} RENAME TO {warehouse.qualified(name)}")
+        return spark.table(warehouse.qualified(name))
 
 
 def replace_table(spark: SparkSession, warehouse: Warehouse, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a table with a query over itself.
-
-    A Parquet table cannot be overwritten while it is being read, so the result is written to a
-    new versioned table and ``name`` is re-pointed as a view over it.
-    """
-    source = spark.table(warehouse.qualified(name))
-    version = 1
-    while spark.catalog.tableExists(f"{warehouse.database}.{name}__v{version}"):
-        version += 1
-    new = overwrite_table(transform(source), warehouse, f"{name}__v{version}")
-    return create_view(spark, name, new)
+    """Replace a table with a query over itself; the next replacement starts from this one's result."""
+    return overwrite_table(transform(spark.table(warehouse.qualified(name))), warehouse, name)
 
 
 def create_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

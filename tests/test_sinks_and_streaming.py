@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,36 @@ def test_marketplace_elt_rerun_gives_same_fact(spark, small):
     second = sorted(tuple(r) for r in pipelines.marketplace_elt(spark, small).collect())
     assert first == second
     assert len({r[0] for r in first}) == len(first)
+
+
+@pytest.fixture()
+def versions(spark, scratch_dir):
+    name = f"versions_{scratch_dir.name.replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{scratch_dir}/wh/{name}.db'")
+    return Warehouse(str(scratch_dir / "wh"), name)
+
+
+def test_earlier_version_stays_readable(spark, versions):
+    first = overwrite_table(spark.range(10), versions, "t")
+    assert overwrite_table(spark.range(3), versions, "t").count() == 3
+    assert first.count() == 10 and spark.table(versions.qualified("t")).count() == 3
+
+
+def test_failed_write_keeps_the_table(spark, versions):
+    overwrite_table(spark.range(10), versions, "t")
+    with pytest.raises(Exception, match="stop here"):
+        overwrite_table(spark.range(5).select(F.when(F.col("id") > 3, F.raise_error(F.lit("stop here"))).otherwise(F.col("id")).alias("id")), versions, "t")
+    assert spark.table(versions.qualified("t")).count() == 10
+
+
+def test_replacements_build_on_each_other(spark, versions):
+    overwrite_table(spark.range(10), versions, "t")
+    replace_table(spark, versions, "t", lambda d: d.where("id < 6"))
+    assert [r.id for r in replace_table(spark, versions, "t", lambda d: d.where("id > 3")).orderBy("id").collect()] == [4, 5]
+
+
+def test_overlapping_runs_over_one_folder(spark, small):
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(pipelines.marketplace_elt, spark, small) for _ in range(2)]
+        facts = [sorted(map(str, r.result().collect())) for r in runs]
+    assert facts[0] == facts[1] and facts[0]
