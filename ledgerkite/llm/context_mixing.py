@@ -11,9 +11,10 @@ apart; the score pays for naming it, so scores remain true log probabilities.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,8 @@ from ledgerkite.llm.tables import LOWER, UPPER, in_fold, materialize, read_text_
 
 FOLDS = 10
 KINDS = 64
-END = " "  # no word holds a space, so it can stand for the end of a text
-_FOLD = str.maketrans(UPPER, LOWER)
-_WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
+END = b" "  # no word holds a space, so it can stand for the end of a text
+_FOLD = bytes.maketrans(UPPER.encode(), LOWER.encode())
 _ORDERS = (1, 2, 3, 4, 6)  # bytes of context within the word
 _GATES = 64  # place of the byte in the word, up to eight, and of the bit in the byte
 _SLOT_BITS = 18
@@ -40,36 +40,39 @@ def encode_documents(documents: DataFrame) -> DataFrame:
     """Replace texts by word counts, one block of documents at a time.
 
     A block's documents refer to words by number; one more row per block lists the ``words`` and
-    how often each occurs in learning documents of each kind.
+    how often each occurs in learning documents of each kind. That row has no documents' ``ids``.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
         for batch in batches:
-            number: dict[tuple[int, str], int] = {}
-            learnt: Counter[int] = Counter()
-            rows = []
-            for text, held_out in zip(batch.column("text"), batch.column("held_out").to_pylist(), strict=True):
-                counts = Counter(_WORDS((text.as_py() or "").translate(_FOLD)))
-                common = max(counts, key=lambda w: (counts[w], w)) if counts else ""
-                kind = sum(common.encode("utf-8", "replace")[:8]) * 37 % KINDS
+            new = count()
+            number: dict[int, dict[bytes, int]] = defaultdict(lambda: defaultdict(new.__next__))
+            ids, uses, ends = array("i"), array("i"), [0]
+            for text in batch.column("text"):
+                counts = Counter((text.as_py() or "").encode("utf-8", "replace").translate(_FOLD).split())
+                common = max(zip(counts.values(), counts, strict=True))[1] if counts else b""
                 counts[END] += 1
-                ids = [number.setdefault((kind, w), len(number)) for w in counts]
-                if not held_out:
-                    learnt.update(dict(zip(ids, counts.values(), strict=True)))
-                rows.append((ids, list(counts.values())))
+                ids.extend(map(number[sum(common[:8]) * 37 % KINDS].__getitem__, counts))
+                uses.extend(counts.values())
+                ends.append(len(ids))
             n = batch.num_rows
-            ids, uses = (pa.array([r[k] for r in rows] + [None], pa.list_(pa.int32())) for k in (0, 1))
-            words = [{"kind": k, "word": w, "id": i, "uses": learnt[i]} for (k, w), i in number.items()]
+            ids, uses, offsets = np.array(ids, np.int32), np.array(uses, np.int32), pa.array([*ends, ends[-1]], pa.int32())
+            learning = np.repeat(~np.array(batch.column("held_out").to_pylist(), bool), np.diff(ends))
+            learnt = np.bincount(ids, uses * learning, next(new)).astype(np.int64)
+            kinds = np.repeat([*number], [len(w) for w in number.values()]).astype(np.int32)
+            own = np.fromiter((i for words in number.values() for i in words.values()), np.int32, len(kinds))
+            words = pa.array([w for words in number.values() for w in words], pa.binary()).cast(pa.string())
+            lexicon = pa.StructArray.from_arrays([pa.array(kinds), words, pa.array(own), pa.array(learnt[own])], ["kind", "word", "id", "uses"])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(n + 1, block)),
                     pa.concat_arrays([batch.column("doc_id"), pa.nulls(1, batch.column("doc_id").type)]),
                     pa.concat_arrays([batch.column("held_out"), pa.nulls(1, pa.bool_())]),
-                    ids,
-                    uses,
-                    pa.array([None] * n + [words], pa.list_(pa.struct([("kind", pa.int32()), ("word", pa.string()), ("id", pa.int32()), ("uses", pa.int64())]))),
+                    pa.ListArray.from_arrays(offsets, pa.array(ids)),
+                    pa.ListArray.from_arrays(offsets, pa.array(uses)),
+                    pa.ListArray.from_arrays(pa.array([0] * (n + 1) + [len(lexicon)], pa.int32()), lexicon),
                 ],
                 ["block", "doc_id", "held_out", "ids", "uses", "words"],
             )
@@ -94,10 +97,11 @@ class Speller:
         self.weights = np.full((_GATES, n), 0.3) if weights is None else weights
         self.refined = np.tile(start, (_GATES, 1)) if refined is None else refined
         self.said: np.ndarray | None = None
+        self.less: np.ndarray | None = None
 
     def _bits(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
         """For each of the eight bits of every byte: word index, gate, slots and the bit itself."""
-        raw = [b"" if w == END else w.encode("utf-8", "replace") for w in words]
+        raw = [b"" if w == " " else w.encode("utf-8", "replace") for w in words]
         size = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
         flat = np.frombuffer(b" ".join(raw) + b" ", np.uint8).astype(np.uint64)
         owner = np.repeat(np.arange(len(raw)), size)
@@ -128,9 +132,10 @@ class Speller:
         total = np.zeros(len(words))
         for owner, gate, slots, bit in self._bits(words):
             if learn:
-                own = [t[2 * s + bit] for t, s in zip(self.counts, slots, strict=True)]
-                less = [np.log((np.maximum(n, 1) - np.float32(0.8)) / (n + np.float32(0.2))) for n in own]
-                said = [t[s] + np.where(bit == 1, d, -d) for t, s, d in zip(self.said, slots, less, strict=True)]
+                if self.less is None:
+                    self.less = np.log((np.maximum(self.counts, 1) - np.float32(0.8)) / (self.counts + np.float32(0.2)))
+                    self.less[:, ::2] *= -1
+                said = [t[s] + d[2 * s + bit] for t, s, d in zip(self.said, slots, self.less, strict=True)]
             else:
                 said = [t[s] for t, s in zip(self.said, slots, strict=True)]
             odds = sum(self.weights[:, k][gate] * x for k, x in enumerate(said)).clip(-7.9, 7.9)
@@ -177,8 +182,8 @@ def _shares(experts: np.ndarray, mass: np.ndarray, rounds: int = 20) -> np.ndarr
     return trust
 
 
-def score_words(lexicon: DataFrame, kind_totals: np.ndarray, distinct: int) -> DataFrame:
-    """``base`` and ``mixed`` log10 probabilities of every ``word`` and ``kind`` of the lexicon.
+def score_words(lexicon: DataFrame, kind_totals: np.ndarray) -> DataFrame:
+    """Learnt ``uses`` and ``mixed`` log10 probability of every ``word`` and ``kind`` of the lexicon.
 
     ``lexicon`` has one row per word: its ``uses`` in learning, and the same per kind as two arrays.
     """
@@ -230,10 +235,9 @@ def score_words(lexicon: DataFrame, kind_totals: np.ndarray, distinct: int) -> D
             uses = batch["uses"].to_numpy()[row]
             # A spelling too unlikely for a double keeps its own logarithm.
             mixed = np.maximum(np.log10(np.maximum(chances @ trust, 1e-300)), spelled[row] + np.log10(trust[2]))
-            base = np.log10((uses + 0.1) / (total + 0.1 * (distinct + 1)))
-            yield pd.DataFrame({"kind": kind, "word": batch["word"].to_numpy()[row], "uses": uses, "base": base, "mixed": mixed})
+            yield pd.DataFrame({"kind": kind, "word": batch["word"].to_numpy()[row], "uses": uses, "mixed": mixed.astype(np.float32)})
 
-    return lexicon.mapInPandas(score, "kind int, word string, uses long, base double, mixed double")
+    return lexicon.mapInPandas(score, "kind int, word string, uses long, mixed float")
 
 
 def language_model_scores(documents: DataFrame) -> DataFrame:
@@ -246,25 +250,28 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     not learnt from. Other columns are ignored, and an empty table gives an empty result.
     """
     encoded = materialize(encode_documents(documents), "encoded")
-    words = encoded.where("words is not null").select("block", F.explode("words").alias("w")).select("block", "w.*")
+    words = encoded.where("size(words) > 0").select("block", F.explode("words").alias("w")).select("block", "w.*")
     by_kind = words.repartition("word").groupBy("word", "kind").agg(F.sum("uses").alias("n"))
     by_word = by_kind.groupBy("word").agg(F.sum("n").alias("uses"), F.collect_list(F.struct("kind", "n")).alias("k"))
     lexicon = materialize(by_word.select("word", "uses", F.col("k.kind").alias("kinds"), F.col("k.n").alias("kind_uses")), "lexicon")
     totals = np.zeros(KINDS, np.int64)
-    for row in words.groupBy("kind").agg(F.sum("uses").alias("n")).collect():
+    for row in lexicon.select(F.inline(F.arrays_zip(F.col("kinds").alias("kind"), F.col("kind_uses").alias("n")))).groupBy("kind").agg(F.sum("n").alias("n")).collect():
         totals[row.kind] = row.n
     distinct = lexicon.where("uses > 0").count()
-    scored = score_words(lexicon, totals, distinct)
+    scored = score_words(lexicon, totals)
     known = words.select("block", "kind", "word", "id").join(scored, ["word", "kind"]).select(
-        F.col("block").alias("of"), "id", (F.col("uses") > 0).alias("known"), "base", "mixed", F.octet_length("word").alias("bytes")
+        F.col("block").alias("of"), "id", scored["uses"], "mixed", F.octet_length("word").alias("bytes")
     )
     train_tokens = int(totals.sum())
 
     def total(docs: pa.Table, table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         value = np.zeros((len(ids), 4))
-        for k, name in enumerate(("known", "base", "mixed", "bytes")):
-            value[ids, k] = table.column(name).to_numpy()
+        learnt = table.column("uses").to_numpy()
+        value[ids, 0] = learnt > 0
+        value[ids, 1] = np.log10((learnt + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
+        value[ids, 2] = table.column("mixed").to_numpy()
+        value[ids, 3] = table.column("bytes").to_numpy()
         lists, uses = docs.column("ids").combine_chunks(), docs.column("uses").combine_chunks()
         length = lists.value_lengths().to_numpy()
         row = np.repeat(np.arange(len(length)), length)
@@ -287,7 +294,7 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
         )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = encoded.where("ids is not null").select("block", "doc_id", "held_out", "ids", "uses")
+    texts = encoded.where("size(ids) > 0").select("block", "doc_id", "held_out", "ids", "uses")
     return texts.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
         total,
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
