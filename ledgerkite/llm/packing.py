@@ -50,7 +50,7 @@ class WordTokenizer:
     memory is bounded and starts afresh when full.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -64,7 +64,7 @@ class WordTokenizer:
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+            ids = self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(part)])
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -84,18 +84,13 @@ class WordTokenizer:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = text.replace("\n", " ").split(" ")
         known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
         if len(known) > self.remembered:
             known.clear()
-        if len(self.parts) > 2 * self.remembered:
+        if len(self.parts) > self.remembered:
             self.parts.clear()
-        for w in words:
-            if w not in known:
-                known[w] = self._word(w)
-        return b"".join([known[w] for w in words])
+        for w in set(words).difference(known):
+            known[w] = self._word(w)
+        return b"".join(map(known.__getitem__, words))
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int) -> DataFrame:
