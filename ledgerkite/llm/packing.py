@@ -26,6 +26,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # ASCII marks that end a word and always form one part of their own; an apostrophe may not.
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 
+# Byte-level vocabularies write bytes without a printable Latin-1 character as characters from 256 on.
+_BYTE_CHARACTERS = {b: chr(256 + n) for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -76,6 +79,8 @@ class WordTokenizer:
     def _core(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             return self._part(word.lower())
+        if word.isalpha() and max(word) < "\u0130":
+            return self._part(word.lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS))
         return b"".join([self._part(p) for p, _ in self.split(self.normalize(word))])
 
     def encode(self, text: str) -> bytes:
