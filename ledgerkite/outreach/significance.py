@@ -164,3 +164,29 @@ def power_by_type(patient_types: DataFrame, types: tuple[str, ...] = TESTED_TYPE
 def sample_size_gap_by_type(patient_types: DataFrame, types: tuple[str, ...] = TESTED_TYPES) -> DataFrame:
     rows = patient_types.where(F.col(TYPE).isin(list(types)))
     return sample_size_gap(rows, [TYPE], EFFECT_SIZE, TARGET_POWER, POWER_ALPHA)
+
+
+def within_patient_uplift(targeted_rows: DataFrame) -> DataFrame:
+    """One row: completion uplift from being reached, each patient compared only with themselves.
+
+    Patients with reached and unreached rows are the strata of a Mantel-Haenszel rate difference
+    and test; ``raw_uplift`` ignores who the patients are. Patients are reduced to counts first.
+    """
+    n, r1, c1, a = (F.col(c).cast("double") for c in ("n", "r1", "c1", "a"))
+    r0, c0 = n - r1, n - c1
+    both = (r1 > 0) & (r0 > 0)
+    over = lambda value: F.sum(F.when(both, value))
+    per_patient = targeted_rows.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(reached()).alias("r1"), F.count_if(done()).alias("c1"), F.count_if(reached() & done()).alias("a")
+    )
+    sums = per_patient.agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if(both).alias("compared"),
+        (safe_ratio(F.sum(a), F.sum(r1)) - safe_ratio(F.sum(c1 - a), F.sum(r0))).alias("raw_uplift"),
+        safe_ratio(over((a * r0 - (c1 - a) * r1) / n), over(r1 * r0 / n)).alias("uplift"),
+        over(a - r1 * c1 / n).alias("excess"),
+        over(r1 * r0 * c1 * c0 / (n * n * (n - 1))).alias("variance"),
+    )
+    distance = F.greatest(F.abs("excess") - 0.5, F.lit(0.0))
+    tested = sums.withColumn("chi2", safe_ratio(distance * distance, "variance"))
+    return tested.select("patients", "compared", "raw_uplift", "uplift", "chi2", chi2_upper_tail("chi2", 1).alias("p_value"))

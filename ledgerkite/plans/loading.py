@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerkite.plans._common import warehouse
 from ledgerkite.sources.schemas import RAW_SCHEMAS
-from ledgerkite.sources.sinks import load_tables
-from ledgerkite.sources.tables import read_table
+from ledgerkite.sources.sinks import Warehouse, load_tables, overwrite_table
+from ledgerkite.sources.tables import read_csv, read_table
 from ledgerkite.streaming.incremental_orders import incremental_order_load as run_incremental_load
 
 AREA = "raw"
@@ -55,3 +58,35 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=table_path, source="parquet", schema=loaded.schema)
     return loaded
+
+
+# Exports whose free text may hold line breaks inside quotes; only their files can't be split.
+FREE_TEXT_EXPORTS = ("order_reviews",)
+
+
+def column_totals(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: rows, nulls and, for text, the characters of all values."""
+    measures = [F.count(F.lit(1)).alias("rows")]
+    for i, field in enumerate(table.schema.fields):
+        measures.append(F.count(F.col(field.name)).alias(f"n{i}"))
+        if isinstance(field.dataType, T.StringType):
+            measures.append(F.coalesce(F.sum(F.char_length(field.name)), F.lit(0)).alias(f"chars{i}"))
+    chars = lambda i, f: F.col(f"chars{i}") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("long")
+    rows = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("rows"), (F.col("rows") - F.col(f"n{i}")).alias("nulls"), chars(i, f).alias("chars"))
+        for i, f in enumerate(table.schema.fields)
+    ]
+    return table.agg(*measures).select(F.inline(F.array(*rows)))
+
+
+def load_csv_exports(spark: SparkSession, exports: dict[str, str], target: Warehouse) -> DataFrame:
+    """Replace one table per CSV export (table name -> path) and return control totals per column.
+
+    Files have a header; fields with commas, quotes or line breaks are quoted and their quotes
+    doubled. Missing-value tokens become null, every other value is kept as it is.
+    """
+    totals = []
+    for name, path in exports.items():
+        rows = read_csv(spark, path, RAW_SCHEMAS[name], multiline=name in FREE_TEXT_EXPORTS)
+        totals.append(column_totals(overwrite_table(rows, target, name), name))
+    return functools.reduce(DataFrame.unionByName, totals)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkite.marketplace import audits, checks, funnel, lines, outcomes, sellers, staging
+from ledgerkite.marketplace import attribution, audits, checks, funnel, lines, outcomes, sellers, staging
 from ledgerkite.operators.quality import join_coverage
 from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.sinks import create_view, overwrite_table
@@ -400,3 +400,9 @@ def loss_reasons_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Late deliveries and review scores per seller."""
     return outcomes.seller_delivery_scorecard(staged_lines(spark, folder), staged_orders(spark, folder), raw(spark, folder).order_reviews)
+
+
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Won sellers and their merchandise value credited to the channels of their journeys."""
+    r = raw(spark, folder)
+    return attribution.multi_touch_attribution(report_fact_of(spark, folder), staging.stage_deals(r.deals), r.lead_touches)

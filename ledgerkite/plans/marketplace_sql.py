@@ -476,6 +476,25 @@ q AS (SELECT quantile_cont(median_days, 0.25) AS q1, quantile_cont(median_days,
 SELECT landing_page_id, leads, n_cycles, median_days, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
 FROM pages, q WHERE median_days < q1 - 1.5 * (q3 - q1) OR median_days > q3 + 1.5 * (q3 - q1)"""
 
+MULTI_TOUCH_ATTRIBUTION = f"""WITH {FUNNEL_FACT_CTES},
+wins AS (SELECT mql_id, origin, won_date, COALESCE(gmv, 0) AS gmv FROM funnel_fact WHERE is_won = 1),
+seen AS (SELECT w.mql_id, w.gmv, t.touched_at,
+                CASE WHEN t.channel IS NULL THEN 'unknown' WHEN t.channel = 'other' THEN 'other_publicities' ELSE t.channel END AS channel
+         FROM wins w JOIN (SELECT DISTINCT * FROM lead_touches) t USING (mql_id) WHERE CAST(substr(t.touched_at, 1, 10) AS DATE) <= w.won_date),
+journeys AS (SELECT * FROM seen UNION ALL SELECT mql_id, gmv, '', origin FROM wins WHERE mql_id NOT IN (SELECT mql_id FROM seen)),
+ends AS (SELECT *, touched_at = MIN(touched_at) OVER j AS is_first, touched_at = MAX(touched_at) OVER j AS is_last, COUNT(*) OVER j AS n
+         FROM journeys WINDOW j AS (PARTITION BY mql_id)),
+credits AS (SELECT channel, mql_id, gmv, 1.0::DOUBLE / n AS linear,
+                   CAST(is_first AS INT)::DOUBLE / SUM(CAST(is_first AS INT)) OVER j AS first_touch,
+                   CAST(is_last AS INT)::DOUBLE / SUM(CAST(is_last AS INT)) OVER j AS last_touch
+            FROM ends WINDOW j AS (PARTITION BY mql_id)),
+per_channel AS (SELECT channel, COUNT(DISTINCT mql_id) AS touched_wins, SUM(first_touch) AS first_touch, SUM(last_touch) AS last_touch,
+                       SUM(linear) AS linear, SUM(linear * gmv) AS linear_gmv FROM credits GROUP BY channel),
+per_origin AS (SELECT origin AS channel, COUNT(*) AS origin_wins FROM wins GROUP BY origin)
+SELECT channel, COALESCE(origin_wins, 0) AS origin_wins, COALESCE(touched_wins, 0) AS touched_wins, COALESCE(first_touch, 0) AS first_touch,
+       COALESCE(last_touch, 0) AS last_touch, COALESCE(linear, 0) AS linear, COALESCE(linear_gmv, 0) AS linear_gmv
+FROM per_channel FULL JOIN per_origin USING (channel)"""
+
 LOSS_REASONS_BY_ORIGIN = f"""WITH {STAGED_LEADS_CTE},
 lost AS (
   SELECT s.origin, l.sr_id, CAST(substr(l.lost_date, 1, 10) AS DATE) - s.first_contact_date AS days,
@@ -520,6 +539,7 @@ REFERENCE_SQL: dict[str, str] = {
     "zombie_sellers": ZOMBIE_SELLERS,
     "funnel_quality": FUNNEL_QUALITY,
     "sdr_performance": SDR_PERFORMANCE,
+    "multi_touch_attribution": MULTI_TOUCH_ATTRIBUTION,
     "rep_origin_conversion": REP_ORIGIN_CONVERSION,
     "landing_page_cycle_outliers": LANDING_PAGE_CYCLE_OUTLIERS,
     "loss_reasons_by_origin": LOSS_REASONS_BY_ORIGIN,

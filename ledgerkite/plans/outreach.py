@@ -215,3 +215,8 @@ def power_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def sample_size_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs available, pairs required for 80% power and the shortfall, per type."""
     return significance.sample_size_gap_by_type(patient_types_of(spark, folder))
+
+
+def within_patient_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion uplift from being reached, within patients."""
+    return significance.within_patient_uplift(targeted_of(spark, folder))

@@ -293,6 +293,17 @@ s AS (SELECT *, {_yates()} AS chi2 FROM k)
 SELECT a, b, c, d, chi2, 1 AS dof, {chi2_tail("chi2", "1")} AS p_value FROM s"""
 )
 
+WITHIN_PATIENT_UPLIFT = _with(
+    f""", k AS (SELECT patient_id, CAST(COUNT(*) AS DOUBLE) AS n, CAST(count_if(reached_ind) AS DOUBLE) AS r1, CAST(count_if(NOT reached_ind) AS DOUBLE) AS r0,
+          CAST(count_if(screening_completed_ind) AS DOUBLE) AS c1, CAST(count_if(NOT screening_completed_ind) AS DOUBLE) AS c0,
+          CAST(count_if(reached_ind AND screening_completed_ind) AS DOUBLE) AS a FROM targeted GROUP BY patient_id),
+m AS (SELECT COUNT(*) AS compared, SUM(r1 * r0 / n * (a / r1 - (c1 - a) / r0)) / NULLIF(SUM(r1 * r0 / n), 0) AS uplift,
+             pow(greatest(abs(SUM(a - r1 * c1 / n)) - 0.5, 0), 2) / NULLIF(SUM(r1 * r0 * c1 * c0 / (n * n * (n - 1))), 0) AS chi2
+      FROM k WHERE r1 > 0 AND r0 > 0),
+t AS (SELECT COUNT(*) AS patients, SUM(a) / NULLIF(SUM(r1), 0) - SUM(c1 - a) / NULLIF(SUM(r0), 0) AS raw_uplift FROM k)
+SELECT patients, compared, raw_uplift, uplift, chi2, {chi2_tail("chi2", "1")} AS p_value FROM t, m"""
+)
+
 SCREENING_UPLIFT_TEST = _with(
     f""", k AS (SELECT screening_type, count_if(reached_ind AND screening_completed_ind) AS a, count_if(reached_ind AND NOT screening_completed_ind) AS b,
           count_if(NOT reached_ind AND screening_completed_ind) AS c, count_if(NOT reached_ind AND NOT screening_completed_ind) AS d
@@ -366,4 +377,5 @@ REFERENCE_SQL: dict[str, str] = {
     "overall_reach_compliance_test": OVERALL_REACH_COMPLIANCE_TEST,
     "screening_uplift_test": SCREENING_UPLIFT_TEST,
     "type_count_tests": TYPE_COUNT_TESTS,
+    "within_patient_uplift": WITHIN_PATIENT_UPLIFT,
 }

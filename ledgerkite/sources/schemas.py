@@ -96,6 +96,12 @@ ORDER_REVIEWS = _schema(
     ("review_answer_timestamp", S),
 )
 
+LEAD_TOUCHES = _schema(
+    ("mql_id", S),
+    ("touched_at", S),
+    ("channel", S),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "leads": LEADS,
     "deals": DEALS,
@@ -106,6 +112,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "outreach_log": OUTREACH_LOG,
     "lost_leads": LOST_LEADS,
     "order_reviews": ORDER_REVIEWS,
+    "lead_touches": LEAD_TOUCHES,
 }
 
 MARKETPLACE_TABLES = ("leads", "deals", "purchases", "order_lines", "products", "category_translation")

@@ -16,7 +16,10 @@ from ledgerkite.sources.schemas import RAW_SCHEMAS
 
 # Text that pandas-style CSV readers treat as missing; a declared-schema read keeps it as text,
 # so the CSV reader maps these tokens to null before casting.
-NA_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
+NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def table_path(folder: str, name: str) -> str:

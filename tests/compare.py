@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("leads", "deals", "purchases", "order_lines", "products", "category_translation", "outreach_log", "lost_leads", "order_reviews")
+TABLES = ("leads", "deals", "purchases", "order_lines", "products", "category_translation", "outreach_log", "lost_leads", "lead_touches", "order_reviews")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
