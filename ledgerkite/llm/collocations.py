@@ -47,6 +47,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _part_of(hashes: np.ndarray, partitions: int) -> np.ndarray:
+    """Hash partition of each phrase, in the order of the hashes; their lower 32 bits are keys within it."""
+    return ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+
+
 class Words:
     """The words of some texts in order: numbers into ``dictionary``, their piece, and their language."""
 
@@ -154,14 +159,14 @@ def surviving_hashes(documents: DataFrame, min_count: int, max_words: int, parti
         held: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            hashes = np.sort(np.concatenate(held))
+            hashes = np.concatenate(held)
+            held.clear()
+            hashes.sort()
             first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            counts = np.diff(np.append(first, len(hashes)))
-            part = (hashes[first] >> np.uint64(32)) % np.uint64(partitions)
-            order = np.argsort(part, kind="stable")
-            keys, counts = hashes[first].astype(np.uint32)[order], counts[order].astype(np.uint32)
-            present, at = np.unique(part[order], return_index=True)
-            at = np.append(at, len(order))
+            counts = np.diff(first, append=len(hashes)).astype(np.uint32)
+            hashes = hashes[first]
+            present, at = np.unique(_part_of(hashes, partitions), return_index=True)
+            keys, at = hashes.astype(np.uint32), np.append(at, len(hashes))
             rows = [(int(p), a, b) for p, a, b in zip(present, at, at[1:])]
             # The first of a part's two rows tells how many phrases there are, the other lists them.
             return pa.RecordBatch.from_pydict(
@@ -178,7 +183,6 @@ def surviving_hashes(documents: DataFrame, min_count: int, max_words: int, parti
                 held.append(hashes)
             if sum(map(len, held)) >= _HELD_HASHES:
                 yield flush()
-                held.clear()
         if sum(map(len, held)):
             yield flush()
 
@@ -251,7 +255,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
             before = words.language.astype(np.int64)
             for n, (at, hashes) in enumerate(words.hashes(max_words), 1):
                 slot = hashes & bits
-                byte = filled[((hashes >> np.uint64(32)) % np.uint64(len(filled))).astype(np.int64), (slot >> np.uint64(3)).astype(np.int64)]
+                byte = filled[_part_of(hashes, len(filled)), (slot >> np.uint64(3)).astype(np.int64)]
                 hit = ((byte >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1).astype(bool) & (before[at] >= 0)
                 at = at[hit]
                 _, first, inverse, counts = np.unique(
