@@ -28,9 +28,9 @@ NO_LANGUAGE = "und"
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 
-CHARACTERS_PER_PARTITION = 16_000_000
-_CHUNK = 4_000_000
-_HELD_HASHES = 4_000_000
+CHARACTERS_PER_PARTITION = 8_000_000
+_CHUNK = 2_000_000
+_HELD_HASHES = 2_000_000
 # Largest survivor filter sent to the tasks; a fuller filter lets more rare phrases through.
 FILTER_BITS = 1 << 29
 
