@@ -46,12 +46,16 @@ def category_price_quartiles(lines: DataFrame, products: DataFrame, approximate:
     return fences.select(CATEGORY, F.col("n").alias("lines"), "q1", "q3", "iqr", "low_fence", "high_fence")
 
 
-def price_outliers(lines: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Lines priced strictly outside their category's fences, null category included, repeats kept."""
-    outliers = iqr_outliers(priced_products(lines, products), "price", [CATEGORY], weight="lines")
-    outliers = outliers.select("product_id", "price", CATEGORY, F.explode(F.sequence(F.lit(1), F.col("lines").cast("int"))))
+def price_outliers(lines: DataFrame, priced: DataFrame, translation: DataFrame) -> DataFrame:
+    """Lines priced strictly outside their category's fences, null category included, repeats kept.
+
+    ``priced`` is the result of :func:`priced_products`. Fences and outlying prices come from it alone;
+    the lines are then filtered by them, so a product on most lines costs no more memory than any other.
+    """
+    outliers = iqr_outliers(priced, "price", [CATEGORY], weight="lines").select("product_id", "price", CATEGORY)
     named = outliers.join(translation.select(CATEGORY, CATEGORY_EN), CATEGORY, "left")
-    return named.select("product_id", "price", F.lit("outlier").alias("price_flag"), CATEGORY, CATEGORY_EN)
+    found = join_on_keys(lines.select("product_id", "price"), named, ["product_id", "price"])
+    return found.select("product_id", "price", F.lit("outlier").alias("price_flag"), CATEGORY, CATEGORY_EN)
 
 
 def late_lines_with_orders(lines: DataFrame, staged_orders: DataFrame, cutoff: dt.date = SHIPPING_CUTOFF) -> DataFrame:

@@ -80,13 +80,15 @@ def overall_reach_compliance_test(targeted_rows: DataFrame) -> DataFrame:
 
 
 def reach_compliance_rate_test(patient_types: DataFrame, types: tuple[str, ...] = TESTED_TYPES) -> DataFrame:
-    """Per type: Mann-Whitney and Hedges' g of compliance rate, reached against not, Bonferroni corrected."""
+    """One row per listed type: Mann-Whitney and Hedges' g of compliance rate, reached against not, Bonferroni corrected."""
     rows = patient_types.where(F.col(TYPE).isin(list(types)))
     reached = F.col("was_reached")
     means = compliance_by_reach(rows)
     mw = mann_whitney(rows, "compliance_rate", reached, [TYPE]).select(TYPE, "u", "z", "p_value", "small_sample")
     g = hedges_g(rows, "compliance_rate", reached, [TYPE])
-    joined = means.join(mw, TYPE, "left").join(g, TYPE, "left")
+    # A type without any patient still has its row.
+    listed = patient_types.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, types))).alias(TYPE))
+    joined = listed.join(means, TYPE, "left").join(mw, TYPE, "left").join(g, TYPE, "left").fillna(0, ["n_reached", "n_not_reached"])
     tested = bonferroni(joined, m=len(types), alpha=ALPHA)
     return tested.select(
         TYPE,

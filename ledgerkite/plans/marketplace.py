@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkite.marketplace import attribution, audits, checks, funnel, lines, outcomes, sellers, staging
+from ledgerkite.marketplace import attribution, audits, checks, funnel, lines, outcomes, repair, sellers, staging
 from ledgerkite.operators.quality import join_coverage
 from ledgerkite.plans._common import raw, warehouse
-from ledgerkite.sources.sinks import create_view, overwrite_table
+from ledgerkite.sources.sinks import create_view, overwrite_table, stored_once
 
 AREA = "marketplace"
 # Activation cutoff used when a funnel overview should only count sellers won early enough to
@@ -99,6 +99,11 @@ def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def order_table_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw orders, then repair that table in place; contradictory orders go to quarantine."""
+    return repair.repair_order_table(raw(spark, folder).purchases, warehouse(spark, folder, AREA))
+
+
 def staging_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Row and null counts of every repaired column before and after staging."""
     r = raw(spark, folder)
@@ -349,9 +354,10 @@ def approx_category_price_quartiles(spark: SparkSession, folder: str) -> DataFra
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines priced outside their category's fences."""
+    """Order lines priced outside their category's fences; lines are counted per product and price once."""
     r = raw(spark, folder)
-    return lines.price_outliers(r.order_lines, r.products, r.category_translation)
+    priced = stored_once(lines.priced_products(r.order_lines, r.products), "priced-products")
+    return lines.price_outliers(r.order_lines, priced, r.category_translation)
 
 
 # Further reports of the funnel and order data.

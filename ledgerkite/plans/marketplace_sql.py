@@ -515,7 +515,12 @@ SELECT s.seller_id, COUNT(*) AS delivered, COUNT(arrival) AS timed, count_if(arr
        COALESCE(ANY_VALUE(r.reviews), 0) AS reviews, ANY_VALUE(r.mean_score) AS mean_score
 FROM sold s JOIN arrived USING (order_id) LEFT JOIN reviewed r USING (seller_id) GROUP BY s.seller_id"""
 
+ORDER_TABLE_REPAIR = f"""WITH {STAGED_ORDERS_CTE.replace("FROM purchases", "FROM single")}
+SELECT * FROM staged_orders""".replace("WITH", """WITH single AS (
+  SELECT * FROM (SELECT DISTINCT * FROM purchases) QUALIFY COUNT(*) OVER (PARTITION BY order_id) = 1),""", 1)
+
 REFERENCE_SQL: dict[str, str] = {
+    "order_table_repair": ORDER_TABLE_REPAIR,
     "rep_segment_conversion": REP_SEGMENT_CONVERSION,
     "seller_activation_cohorts": SELLER_ACTIVATION_COHORTS,
     "category_revenue_mix": CATEGORY_REVENUE_MIX,

@@ -1,9 +1,10 @@
 """Table sinks: truncate-and-load tables, views, and where they live.
 
 Tables are external Parquet tables under the session's warehouse directory
-(``spark.sql.warehouse.dir``), which on a cluster is shared storage. A write makes a new version
-and then moves the name to it, so rerunning a load, or restarting one that failed, leaves the same
-table and never a half-written one.
+(``spark.sql.warehouse.dir``), which on a cluster is shared storage. Every write makes a new version;
+the table's name is a view that is moved to it in one catalog update. Whoever reads the name finds
+the old version or the new one, also while a run breaks off, and rerunning a load leaves the same
+table.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -64,16 +64,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
-_REPOINTING = threading.Lock()
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, for results that several steps read.
 
+    Every call has a folder of its own, which stays as long as the cluster keeps its checkpoints.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def point_name_at(spark: SparkSession, warehouse: Warehouse, name: str, version: str) -> None:
+    """Make ``name`` stand for ``version``; an existing name moves in a single catalog update."""
+    query = f"SELECT * FROM {warehouse.qualified(version)}"
+    # CREATE OR REPLACE VIEW would drop the name before making it anew; ALTER VIEW swaps it.
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {warehouse.qualified(name)} AS {query}")
+    spark.sql(f"ALTER VIEW {warehouse.qualified(name)} AS {query}")
 
-def overwrite_table(df: DataFrame, warehouse: Warehouse, name: str, bucket_by: tuple[str, int] | None = None) -> DataFrame:
+
+def overwrite_table(
+    df: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    bucket_by: tuple[str, int] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Truncate-and-load ``df`` into ``warehouse.name``; returns the version just written.
 
-    Each version gets a folder of its own, and the name moves to it only after the write has
-    succeeded: a failed load leaves the earlier table in place, loads may overlap, and a DataFrame
-    over an earlier version stays readable. Old versions are left for the warehouse's own
-    retention.
+    Each version is a table of its own, and the name moves to it only after the write and ``check``
+    (which gets the written version and may raise) have succeeded: a failed load leaves the earlier
+    version in place, loads may overlap, and a DataFrame over an earlier version stays readable.
+    Old versions are left for the warehouse's own retention.
 
     ``bucket_by=(column, buckets)`` writes the table bucketed and sorted on a key so later joins
     and aggregations on that key read co-located data without a shuffle.
@@ -85,15 +106,22 @@ def overwrite_table(df: DataFrame, warehouse: Warehouse, name: str, bucket_by: t
         column, buckets = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)
     writer.saveAsTable(warehouse.qualified(version))
-    with _REPOINTING:
-        spark.sql(f"DROP TABLE IF EXISTS {warehouse.qualified(name)}")
-        spark.sql(f"ALTER TABLE {warehouse.qualified(version)} RENAME TO {warehouse.qualified(name)}")
-        return spark.table(warehouse.qualified(name))
+    written = spark.table(warehouse.qualified(version))
+    if check is not None:
+        check(written)
+    point_name_at(spark, warehouse, name, version)
+    return written
 
 
-def replace_table(spark: SparkSession, warehouse: Warehouse, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def replace_table(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    name: str,
+    transform: Callable[[DataFrame], DataFrame],
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Replace a table with a query over itself; the next replacement starts from this one's result."""
-    return overwrite_table(transform(spark.table(warehouse.qualified(name))), warehouse, name)
+    return overwrite_table(transform(spark.table(warehouse.qualified(name))), warehouse, name, check=check)
 
 
 def create_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

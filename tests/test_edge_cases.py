@@ -162,10 +162,35 @@ def test_price_outliers_fence_and_null_category(spark):
     order_lines = _lines(spark, rows)
     products = spark.createDataFrame([("pa", "cat", 1, 1, 1, 1.0), ("pn", None, None, None, None, None)], PRODUCTS)
     translation = spark.createDataFrame([("cat", "en_cat")], CATEGORY_TRANSLATION)
-    got = sorted((r.product_id, r.price, r.product_category_name, r.product_category_name_english) for r in lines.price_outliers(order_lines, products, translation).collect())
+    got = sorted((r.product_id, r.price, r.product_category_name, r.product_category_name_english) for r in lines.price_outliers(order_lines, lines.priced_products(order_lines, products), translation).collect())
     assert got == [("pa", 36.0, "cat", "en_cat"), ("pn", 999.0, None, None)]
 
 
+def test_price_outliers_with_one_product_on_most_lines(spark):
+    """A very common outlying product returns each of its lines."""
+    cheap = _lines(spark, [("o", 1, "cheap", "s", "2018-01-01 00:00:00", 10.0 + i / 100, 1.0) for i in range(400)])
+    # Most lines are of one uncategorised product, whose usual price is another one.
+    common = spark.range(300_000).selectExpr(
+        "'o' order_id", "id order_item_id", "'hot' product_id", "'s' seller_id", "'2018-01-01 00:00:00' shipping_limit_date", "if(id % 5 = 0, 900.0D, 1.0D) price", "1.0D freight_value"
+    )
+    order_lines = cheap.unionByName(common)
+    products = spark.createDataFrame([("cheap", "cat", 1, 1, 1, 1.0)], PRODUCTS)
+    translation = spark.createDataFrame([("cat", "en_cat")], CATEGORY_TRANSLATION)
+    outliers = lines.price_outliers(order_lines, lines.priced_products(order_lines, products), translation)
+    assert {(r.product_id, r.price): r["count"] for r in outliers.groupBy("product_id", "price").count().collect()} == {("hot", 900.0): 60_000}
+    assert "explode" not in outliers._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reach_compliance_rate_test_lists_every_type(spark):
+    log = [(str(i), "BCS", "1.0", "2023-03-01", "2023-02-20", "1.0" if i % 2 else "0.0") for i in range(30)]
+    for rows, counted in ((log, {"BCS"}), ([], set())):
+        pairs = metrics.patient_type_compliance(cleaning.targeted(cleaning.clean_outreach(_log(spark, rows))))
+        got = {r.screening_type: r for r in significance.reach_compliance_rate_test(pairs).collect()}
+        assert set(got) == {"BCS", "CBP", "COL", "EED"}
+        assert {t for t, r in got.items() if r.n_reached} == counted
+        assert all(r.p_value is None and r.small_sample and r.n_not_reached == 0 for t, r in got.items() if t not in counted)
+
+
 def _log(spark, rows):
     return spark.createDataFrame(rows, OUTREACH_LOG)
 

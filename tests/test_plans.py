@@ -11,7 +11,7 @@ from ledgerkite.plans import marketplace, outreach
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 # Jobs that write tables run on call; their plans are covered by the jobs they wrap.
-WRITERS = {"stage_leads", "stage_deals", "stage_orders", "stage_order_lines", "seller_order_summary", "funnel_fact", "clean_outreach"}
+WRITERS = {"stage_leads", "stage_deals", "stage_orders", "stage_order_lines", "seller_order_summary", "funnel_fact", "clean_outreach", "order_table_repair"}
 
 
 def _jobs():

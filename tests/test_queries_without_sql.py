@@ -97,13 +97,10 @@ def test_reach_compliance_rate_test_matches_python(spark, folder):
     for t in ("BCS", "CBP", "COL", "EED"):
         g1 = [r for s, r, w in pairs if s == t and w]
         g0 = [r for s, r, w in pairs if s == t and not w]
-        if not g1 and not g0:
-            assert t not in got
-            continue
         row = got[t]
         assert (row.n_reached, row.n_not_reached) == (len(g1), len(g0))
         if not g1 or not g0:
-            assert row.p_value is None
+            assert row.p_value is None and row.hedges_g is None and row.small_sample
             continue
         ranks, ties = _midranks(g1 + g0)
         n1, n0 = len(g1), len(g0)

@@ -10,8 +10,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerkite.marketplace import repair
 from ledgerkite.marketplace.staging import stage_orders
 from ledgerkite.plans import loading, pipelines
+from ledgerkite.sources import sinks
 from ledgerkite.sources.schemas import PURCHASES
 from ledgerkite.sources.sinks import Warehouse, overwrite_table, replace_table, warehouse_for
 from ledgerkite.sources.tables import read_csv, read_table
@@ -141,6 +143,51 @@ def test_failed_write_keeps_the_table(spark, versions):
     assert spark.table(versions.qualified("t")).count() == 10
 
 
+def test_run_stopped_before_the_switch_keeps_the_table(spark, versions, monkeypatch):
+    overwrite_table(spark.range(10), versions, "t")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(sinks, "point_name_at", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        overwrite_table(spark.range(3), versions, "t")
+    assert spark.table(versions.qualified("t")).count() == 10
+    assert overwrite_table(spark.range(3).withColumn("more", F.lit("x")), versions, "t").count() == 3
+    assert spark.table(versions.qualified("t")).columns == ["id", "more"]
+
+
+def test_rejected_version_never_takes_the_name(spark, versions):
+    overwrite_table(spark.range(10), versions, "t")
+
+    def refuse(written):
+        raise ValueError(f"{written.count()} rows refused")
+
+    with pytest.raises(ValueError, match="5 rows refused"):
+        replace_table(spark, versions, "t", lambda d: d.where("id < 5"), check=refuse)
+    assert spark.table(versions.qualified("t")).count() == 10
+
+
+def test_name_is_readable_at_all_times(spark, versions):
+    """Readers that look the name up again and again during replacements find whole versions only."""
+    overwrite_table(spark.range(100), versions, "t")
+    with ThreadPoolExecutor(1) as pool:
+        writes = pool.submit(lambda: [overwrite_table(spark.range(100 * (i % 3 + 1)), versions, "t") for i in range(12)])
+        seen = {spark.table(versions.qualified("t")).count()}
+        while not writes.done():
+            seen.add(spark.table(versions.qualified("t")).count())
+        writes.result()
+    assert len(seen) > 1 and seen <= {100, 200, 300}
+
+
+def test_order_repair_splits_rows_and_survives_a_failed_run(spark, versions, monkeypatch):
+    row = lambda order, status, customer="c": (order, customer, status, "2018-01-01 10:00:00", None, None, None, "2018-01-09 00:00:00")
+    raw = spark.createDataFrame([row("a", "delivered"), row("a", "delivered"), row("b", "delivered"), row("b", "delivered "), row("c", "shipped"), row("b", "delivered")], PURCHASES)
+    for _ in range(2):
+        assert sorted(r.order_id for r in repair.repair_order_table(raw, versions).collect()) == ["a", "c"]
+        assert sorted((r.order_id, r.order_status) for r in spark.table(versions.qualified(repair.QUARANTINE)).collect()) == [("b", "delivered"), ("b", "delivered ")]
+    monkeypatch.setattr(repair, "consistent_orders", lambda orders: orders.where("order_id = 'a'").distinct())
+    with pytest.raises(ValueError, match="order ids before the repair"):
+        repair.repair_order_table(raw, versions)
+    assert spark.table(versions.qualified(repair.ORDERS)).count() == 6
+
+
 def test_replacements_build_on_each_other(spark, versions):
     overwrite_table(spark.range(10), versions, "t")
     replace_table(spark, versions, "t", lambda d: d.where("id < 6"))
