@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkite.marketplace import attribution, audits, checks, funnel, lines, outcomes, repair, sellers, staging
+from ledgerkite.marketplace import activation, attribution, audits, checks, funnel, lines, outcomes, repair, sellers, staging
 from ledgerkite.operators.quality import join_coverage
 from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.sinks import create_view, overwrite_table, stored_once
@@ -412,3 +412,13 @@ def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Won sellers and their merchandise value credited to the channels of their journeys."""
     r = raw(spark, folder)
     return attribution.multi_touch_attribution(report_fact_of(spark, folder), staging.stage_deals(r.deals), r.lead_touches)
+
+
+def channel_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins that would be missing without each channel, learned from won and unwon journeys."""
+    return attribution.channel_removal_effect(staged_leads(spark, folder), staged_deals(spark, folder), raw(spark, folder).lead_touches)
+
+
+def activation_survival_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of won sellers not yet activated, by lead origin and days since winning."""
+    return activation.activation_survival(staged_leads(spark, folder), staged_deals(spark, folder), raw(spark, folder).order_lines, staged_orders(spark, folder))

@@ -519,7 +519,23 @@ ORDER_TABLE_REPAIR = f"""WITH {STAGED_ORDERS_CTE.replace("FROM purchases", "FROM
 SELECT * FROM staged_orders""".replace("WITH", """WITH single AS (
   SELECT * FROM (SELECT DISTINCT * FROM purchases) QUALIFY COUNT(*) OVER (PARTITION BY order_id) = 1),""", 1)
 
+ACTIVATION_SURVIVAL_BY_ORIGIN = f"""WITH {FUNNEL_FACT_CTES},
+data_end AS (SELECT MAX(order_purchase_date) AS day FROM staged_orders),
+won AS (SELECT row_number() OVER () AS id, origin, seller_id, won_date, (SELECT day FROM data_end) AS last_day FROM funnel_fact
+        WHERE is_won = 1 AND won_date <= (SELECT day FROM data_end)),
+firsts AS (SELECT w.id, MIN(o.order_purchase_date) AS day FROM won w JOIN order_lines l USING (seller_id) JOIN staged_orders o USING (order_id)
+           WHERE o.order_status = 'delivered' AND o.order_purchase_date >= w.won_date GROUP BY w.id),
+sellers AS (SELECT w.origin, COALESCE(f.day, w.last_day) - w.won_date AS day, f.day IS NOT NULL AS activated FROM won w LEFT JOIN firsts f USING (id)),
+days AS (SELECT DISTINCT origin, day FROM sellers WHERE activated),
+curve AS (SELECT d.origin, d.day, COUNT(*) AS at_risk, count_if(s.day = d.day AND s.activated) AS activated
+          FROM days d JOIN sellers s ON s.origin = d.origin AND s.day >= d.day GROUP BY d.origin, d.day)
+SELECT c.origin, c.day, c.at_risk, c.activated, product(1 - p.activated / p.at_risk) AS not_activated,
+       CASE WHEN c.at_risk > c.activated THEN product(1 - p.activated / p.at_risk)
+         * sqrt(SUM(CASE WHEN p.at_risk > p.activated THEN p.activated / (CAST(p.at_risk AS DOUBLE) * (p.at_risk - p.activated)) END)) END AS std_error
+FROM curve c JOIN curve p ON p.origin = c.origin AND p.day <= c.day GROUP BY c.origin, c.day, c.at_risk, c.activated"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "activation_survival_by_origin": ACTIVATION_SURVIVAL_BY_ORIGIN,
     "order_table_repair": ORDER_TABLE_REPAIR,
     "rep_segment_conversion": REP_SEGMENT_CONVERSION,
     "seller_activation_cohorts": SELLER_ACTIVATION_COHORTS,
