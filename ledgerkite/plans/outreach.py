@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkite.outreach import cleaning, metrics, significance
+from ledgerkite.outreach import cleaning, effects, metrics, significance
 from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.sinks import overwrite_table
 
@@ -220,3 +220,21 @@ def sample_size_gap(spark: SparkSession, folder: str) -> DataFrame:
 def within_patient_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Completion uplift from being reached, within patients."""
     return significance.within_patient_uplift(targeted_of(spark, folder))
+
+
+def adjusted_outreach_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of being reached on completion, other circumstances held equal."""
+    return effects.adjusted_outreach_effect(timed_of(spark, folder), targeted_of(spark, folder))
+
+
+def weekday_reach_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday reach rates against the overall rate, with intervals over patients."""
+    return effects.weekday_reach_intervals(eligible_of(spark, folder))
+
+
+def trial_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the random assignment of patients to trial arms, and the size of each arm per screening type."""
+    wh = warehouse(spark, folder, AREA)
+    assignment = overwrite_table(effects.trial_assignment(eligible_of(spark, folder)), wh, "trial_assignment")
+    overwrite_table(effects.trial_sizes(assignment), wh, "trial_sizes")
+    return assignment
