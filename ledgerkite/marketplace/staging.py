@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkite.functions.dates import parse_date, parse_datetime, parse_datetime_to_date
-from ledgerkite.functions.text import recode
+from ledgerkite.functions.stats import round_to
+from ledgerkite.operators.cleaning import drop_duplicate_rows, recode_values, retype_columns, update_where
 
 # Shipping limits on or after this day are treated as placeholders and nulled.
 SHIPPING_CUTOFF = dt.date(2018, 12, 31)
@@ -29,22 +30,19 @@ STAGED_ORDER_DATES = {
 
 def stage_leads(raw: DataFrame) -> DataFrame:
     """One row per distinct lead row: origin recoded, first contact parsed (bad text fails)."""
-    return raw.dropDuplicates().select(
-        "mql_id",
-        "landing_page_id",
-        recode("origin", ORIGIN_RECODES, null_as=ORIGIN_MISSING).alias("origin"),
-        parse_date("first_contact_date").alias("first_contact_date"),
-    )
+    recoded = recode_values(drop_duplicate_rows(raw), "origin", ORIGIN_RECODES, null_as=ORIGIN_MISSING)
+    typed = retype_columns(recoded, {"first_contact_date": ("first_contact_date", parse_date)})
+    return typed.select("mql_id", "landing_page_id", "origin", "first_contact_date")
 
 
 def stage_deals(raw: DataFrame) -> DataFrame:
     """Every deal kept; the won time reduced to its date (bad text fails)."""
-    return raw.select(
+    return retype_columns(raw, {"won_date": ("won_date", parse_datetime_to_date)}).select(
         "mql_id",
         "seller_id",
         "sdr_id",
         "sr_id",
-        parse_datetime_to_date("won_date").alias("won_date"),
+        "won_date",
         "business_segment",
         "lead_type",
         "business_type",
@@ -87,13 +85,8 @@ def stage_order_lines(raw: DataFrame, cutoff: dt.date = SHIPPING_CUTOFF) -> Data
 
     Every row is kept. Prices are rounded half away from zero to cents.
     """
-    limit = parse_datetime_to_date("shipping_limit_date")
-    return raw.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        F.when(limit >= F.lit(cutoff), F.lit(None)).otherwise(limit).alias("shipping_limit_date"),
-        F.round(F.col("price"), 2).cast("decimal(18,2)").alias("price"),
-        F.round(F.col("freight_value"), 2).cast("decimal(18,2)").alias("freight_value"),
-    )
+    money = lambda c: round_to(c, 2).cast("decimal(18,2)")
+    parsers = {"shipping_limit_date": parse_datetime_to_date, "price": money, "freight_value": money}
+    typed = retype_columns(raw, {column: (column, parser) for column, parser in parsers.items()})
+    repaired = update_where(typed, {"shipping_limit_date": F.lit(None)}, F.col("shipping_limit_date") >= F.lit(cutoff))
+    return repaired.select("order_id", "order_item_id", "product_id", "seller_id", *parsers)

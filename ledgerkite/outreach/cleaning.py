@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerkite.functions.dates import try_parse_date
 from ledgerkite.functions.text import parse_flag, parse_nullable_flag, strip_text
+from ledgerkite.operators.cleaning import drop_duplicate_rows, drop_missing, exclude_values
 
 # Flag tokens of the export. Completion: these mean done, any other text means not done.
 COMPLETED_TOKENS = ("1.0", "s")
@@ -27,11 +28,7 @@ CLEAN_COLUMNS = ("patient_id", "screening_type", "screening_completed_ind", "scr
 def clean_outreach(raw: DataFrame) -> DataFrame:
     """Dedupe exact raw copies, strip ids, drop stray types and rows without a completion flag,
     then parse flags and dates. Rows that only become equal after stripping both stay."""
-    deduped = raw.dropDuplicates()
-    kept = deduped.where(
-        (F.col("screening_type").isNull() | ~F.col("screening_type").isin(list(STRAY_TYPES)))
-        & F.col("screening_completed_ind").isNotNull()
-    )
+    kept = drop_missing(exclude_values(drop_duplicate_rows(raw), "screening_type", STRAY_TYPES), ["screening_completed_ind"])
     return kept.select(
         strip_text("patient_id").alias("patient_id"),
         "screening_type",

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkite.functions.dates import WEEKDAYS, bin_values, days_between, weekday_name
-from ledgerkite.functions.stats import safe_ratio
-from ledgerkite.operators.describe import box_summary, describe_one_row, histogram, level_counts, pivot_mean, with_share
+from ledgerkite.functions.stats import round_to, safe_ratio
+from ledgerkite.operators.describe import box_summary, describe_one_row, histogram, level_counts, pivot_mean, sort_by_category, with_share
 
 # Call-to-screening day bins, closed on both ends; values outside every bin are left out.
 LEAD_TIME_BINS = ((0, 14, "0-14"), (15, 40, "15-40"), (41, 90, "41-90"), (91, 365, "90+"))
@@ -56,6 +56,17 @@ def reach_by_weekday(eligible: DataFrame, screening_type: str | None = None) ->
     )
 
 
+def reach_report(eligible: DataFrame) -> DataFrame:
+    """Reach per weekday as printed in campaign reports: percentages with one decimal, halves to even.
+
+    Days come in calendar order, days without calls included, and the total last.
+    """
+    days = reach_by_weekday(eligible).select("weekday", "t_calls", "succ_calls")
+    total = days.agg(F.sum("t_calls").alias("t_calls"), F.sum("succ_calls").alias("succ_calls")).select(F.lit("All").alias("weekday"), "t_calls", "succ_calls")
+    table = days.unionByName(total).withColumn("reach_pct", round_to(safe_ratio("succ_calls", "t_calls", 100.0), 1, half_even=True))
+    return sort_by_category(table, "weekday", WEEKDAYS, "position").select("position", "weekday", "t_calls", "succ_calls", "reach_pct")
+
+
 def reach_matrix(eligible: DataFrame, excluded: tuple[str, ...] = ("OMW",)) -> DataFrame:
     calls = eligible.where(
         reached().isNotNull() & F.col("latest_call_date").isNotNull() & F.col(TYPE).isNotNull() & ~F.col(TYPE).isin(list(excluded))

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerkite.plans._common import warehouse
+from ledgerkite.marketplace.sellers import seller_order_values
+from ledgerkite.marketplace.staging import stage_order_lines
+from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.schemas import RAW_SCHEMAS
 from ledgerkite.sources.sinks import Warehouse, load_tables, overwrite_table
 from ledgerkite.sources.tables import read_csv, read_table
 from ledgerkite.streaming.incremental_orders import incremental_order_load as run_incremental_load
+from ledgerkite.streaming.seller_upkeep import SUMMARY, seller_summary_upkeep as run_seller_upkeep
 
 AREA = "raw"
 
@@ -60,6 +63,17 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded
 
 
+def seller_summary_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored seller summary up to date with the order exports that have arrived.
+
+    Exports are found as in :func:`incremental_order_load`, and progress lies beside the summary's table.
+    """
+    wh = warehouse(spark, folder, "marketplace")
+    overwrite_table(seller_order_values(stage_order_lines(raw(spark, folder).order_lines)), wh, "seller_order_values")
+    source = os.path.join(folder, "purchases*.parquet")
+    return run_seller_upkeep(spark, source, wh, "seller_order_values", f"{wh.path(SUMMARY)}__progress")
+
+
 # Exports whose free text may hold line breaks inside quotes; only their files can't be split.
 FREE_TEXT_EXPORTS = ("order_reviews",)
 

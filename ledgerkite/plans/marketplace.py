@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkite.marketplace import activation, attribution, audits, checks, funnel, lines, outcomes, repair, sellers, staging
+from ledgerkite.operators.cleaning import evolve_columns
 from ledgerkite.operators.quality import join_coverage
 from ledgerkite.plans._common import raw, warehouse
 from ledgerkite.sources.sinks import create_view, overwrite_table, stored_once
@@ -150,13 +151,7 @@ def seller_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sellers in deals and in order lines: each side, both, one only."""
     r = raw(spark, folder)
     cov = join_coverage(r.deals, r.order_lines, "seller_id", "deal", "order")
-    return cov.select(
-        F.col("deal_keys").alias("deal_sellers"),
-        F.col("order_keys").alias("order_sellers"),
-        "in_both",
-        F.col("deal_only").alias("deals_only"),
-        F.col("order_only").alias("orders_only"),
-    )
+    return evolve_columns(cov, rename={"deal_keys": "deal_sellers", "order_keys": "order_sellers", "deal_only": "deals_only", "order_only": "orders_only"})
 
 
 def approx_distinct_order_sellers(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:

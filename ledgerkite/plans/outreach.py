@@ -57,6 +57,11 @@ def reach_by_weekday_bcs(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.reach_by_weekday(eligible_of(spark, folder), "BCS")
 
 
+def reach_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach per weekday in calendar order, in rounded percentages, with the total."""
+    return metrics.reach_report(eligible_of(spark, folder))
+
+
 def reach_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Reach rate per screening type and weekday, one column per day."""
     return metrics.reach_matrix(eligible_of(spark, folder))

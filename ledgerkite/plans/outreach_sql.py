@@ -342,7 +342,17 @@ SELECT measure, CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2, CAST(n3 AS B
     + """ AS p_value FROM h JOIN cnt USING (measure)"""
 )
 
+REACH_REPORT = _with(
+    """, calls AS (SELECT isodow(latest_call_date) AS day, reached_ind FROM eligible WHERE reached_ind IS NOT NULL AND latest_call_date IS NOT NULL),
+counts AS (
+  SELECT CAST(w.weekday_no AS INTEGER) AS position, w.weekday, COUNT(c.day) AS t_calls, count_if(c.reached_ind) AS succ_calls
+  FROM weekdays w LEFT JOIN calls c ON c.day = w.weekday_no GROUP BY ALL
+  UNION ALL SELECT 8, 'All', COUNT(*), count_if(reached_ind) FROM calls)
+SELECT *, round_even(100.0::DOUBLE * succ_calls / NULLIF(t_calls, 0), 1) AS reach_pct FROM counts"""
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "reach_report": REACH_REPORT,
     "clean_outreach": CLEAN_OUTREACH,
     "outreach_token_values": OUTREACH_TOKEN_VALUES,
     "completion_by_type": COMPLETION_BY_TYPE,
