@@ -45,6 +45,14 @@ def _bounded(side: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
+def _matches(places: DataFrame) -> DataFrame:
+    """Of the ``places`` where a window's rarest word occurs, those where all of its words do."""
+    start = F.col("at") - F.col("place")
+    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
+    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
+    return places.where(fits & same).select("key", start.alias("start"), (start + F.size("window")).alias("stop"), "items")
+
+
 def window_occurrences(documents: DataFrame, benchmark: DataFrame, window_words: int, broadcast_rows: int) -> DataFrame:
     """``(key, start, stop, items)`` for every place where a benchmark window occurs in a document."""
     windows = materialize(item_windows(benchmark, window_words).withColumn("id", F.monotonically_increasing_id()), "windows")
@@ -67,17 +75,14 @@ def window_occurrences(documents: DataFrame, benchmark: DataFrame, window_words:
         windows.join(rarest, "id").select(F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place"), "window", "items"),
         "prefixes",
     )
-    places = documents.select(row_key().alias("key"), alphanumeric_words(F.col("text")).alias("words")).select(
-        "key", "words", F.posexplode("words").alias("at", "word")
-    )
-    start = F.col("at") - F.col("place")
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-    return (
-        places.join(_bounded(prefixes, broadcast_rows), "word")
-        .where(fits & same)
-        .select("key", start.alias("start"), (start + F.size("window")).alias("stop"), "items")
-    )
+    texts = documents.select(row_key().alias("key"), alphanumeric_words(F.col("text")).alias("words"))
+    if prefixes.count() <= broadcast_rows:
+        return _matches(texts.select("key", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word"))
+    # Only single words are shuffled; each text then meets the places found in it once.
+    prefixes = prefixes.withColumn("id", F.monotonically_increasing_id())
+    met = texts.select("key", F.posexplode("words").alias("at", "word")).join(prefixes.select("id", "word", "place"), "word")
+    found = met.select("key", "at", "id", "place").distinct().join(texts.dropDuplicates(["key"]), "key")
+    return _matches(found.join(prefixes.select("id", "window", "items"), "id"))
 
 
 def contamination(

@@ -131,15 +131,13 @@ def grouped_rows(documents: DataFrame, rows_per_owner: int = ROWS_PER_OWNER) ->
         .where("group_size > 1")
         .select(F.sha2("bare", 256).alias("text_sha256"), "group_size")
     )
-    order = F.struct("points", F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("first"), (-F.col("row")).alias("last"))
-    best = (
-        digests.join(suspects, "fingerprint", "left_semi")
-        .groupBy("text_sha256")
-        .agg(F.max(F.struct(order.alias("order"), "doc_id", "row")).alias("best"))
-    )
+    order = F.struct((-F.col("points")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    best = digests.join(suspects, "fingerprint", "left_semi").groupBy("text_sha256").agg(F.min(order).alias("best"))
     groups = verified.join(best, "text_sha256").select(
         "text_sha256", "group_size", F.col("best.doc_id").alias("best_id"), F.col("best.row").alias("best_row")
     )
+    # Once written, the groups are sent to the digests if they are few, and else a large group can be split.
+    groups = materialize(groups, "copies")
     return digests.join(groups, "text_sha256", "left").select(
         "doc_id",
         "key",

@@ -72,7 +72,8 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         core = word.rstrip(_MARKS)
-        if core and core[-1].isalnum():
+        # A letter whose lower case ends in a combining mark may join the marks after it.
+        if core and core[-1].isalnum() and core[-1].lower()[-1].isalnum():
             return self._core(core) + (self._part(word[len(core) :]) if len(core) < len(word) else b"")
         return self._core(word)
 

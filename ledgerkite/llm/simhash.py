@@ -79,6 +79,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     """
     if max_distance < 1:
         return fingerprints.select(F.col("bits").alias("a"), F.col("bits").alias("b")).where("false")
+    # Every fingerprint becomes hundreds of rows, so the few files they come from are dealt to all tasks first.
+    fingerprints = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = F.array(*[F.struct(F.lit(b).alias("block"), F.lit(m).alias("mask"), F.lit(f).alias("flip")) for b, m, f in ball_keys(max_distance - 1, blocks)])
     variants = fingerprints.select("bits", F.explode(keys).alias("k")).select(
         F.col("k.block").alias("block"), F.col("bits").bitwiseAND(F.col("k.mask")).bitwiseXOR(F.col("k.flip")).alias("variant"), "bits"

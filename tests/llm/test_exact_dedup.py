@@ -32,6 +32,12 @@ def test_groups_match_a_plain_grouping(documents_of, per_owner):
     assert sorted(kept) == sorted({r.keep_id for r in got})
 
 
+def test_ids_may_be_text(spark):
+    rows = [("b", "same text"), ("a", "same text"), (None, "same text"), ("c", "other")]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id or "", r.keep_id, r.kept) for r in got) == [("", "a", False), ("a", "a", True), ("b", "a", False), ("c", "c", True)]
+
+
 def test_empty_table(documents_of):
     assert exact_duplicates(documents_of([])).count() == 0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -27,6 +28,16 @@ def test_word_memory_changes_no_id():
         assert words.encode(text or "") == np.array(whole.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_random_words_have_the_tokenizers_ids():
+    """Made-up strings that mix letters whose case changes their length, combining marks, digits and punctuation."""
+    whole, words = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+    pick = random.Random(8)
+    characters = "aBzÄßİıŉǰΐﬁΣσςЖя中ª²Ⅷ٣0'\u2019\u0301\u0307,.!?-_ ()\"\t\u00a0\u200d🙂"
+    texts = ["ALİ, VELİ.", *("".join(pick.choices(characters, k=pick.randint(1, 9))) for _ in range(20_000))]
+    for text, expected in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):
+        assert words.encode(text) == np.array(expected.ids, "<u4").tobytes(), ascii(text)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_capacities_hold(rule):
     lengths = np.random.default_rng(3).integers(1, 101, 3000)
