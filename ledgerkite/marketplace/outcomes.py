@@ -64,15 +64,18 @@ def rep_origin_conversion(fact: DataFrame, lost_leads: DataFrame) -> DataFrame:
     )
 
 
-def landing_page_cycle_outliers(fact: DataFrame, k: float = 1.5) -> DataFrame:
-    """Landing pages whose median sales cycle lies strictly outside ``k`` IQR of all page medians."""
-    pages = exact_quantiles(fact, "sales_cycle_days", [0.5], ["landing_page_id"], names=["median_days"])
+def page_cycles(fact: DataFrame) -> DataFrame:
+    """Per landing page: leads, valid sales cycles ``n`` and their median; pages without cycles are absent."""
+    medians = exact_quantiles(fact, "sales_cycle_days", [0.5], ["landing_page_id"], names=["median_days"])
+    return join_on_keys(medians, fact.groupBy("landing_page_id").agg(F.count(F.lit(1)).alias("leads")), ["landing_page_id"])
+
+
+def landing_page_cycle_outliers(pages: DataFrame, k: float = 1.5) -> DataFrame:
+    """Of the pages of :func:`page_cycles`, those whose median lies strictly outside ``k`` IQR of all medians."""
     spread = exact_quantiles(pages, "median_days", (0.25, 0.75), names=["q1", "q3"]).select(
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("low_fence"), (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("high_fence")
     )
-    volume = fact.groupBy("landing_page_id").agg(F.count(F.lit(1)).alias("leads"))
-    outside = join_on_keys(pages, spread, []).where("median_days < low_fence or median_days > high_fence")
-    return join_on_keys(outside, volume, ["landing_page_id"]).select(
+    return join_on_keys(pages, spread, []).where("median_days < low_fence or median_days > high_fence").select(
         "landing_page_id", "leads", F.col("n").alias("n_cycles"), "median_days", "low_fence", "high_fence"
     )
 

@@ -389,7 +389,7 @@ def rep_origin_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_page_cycle_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Landing pages with unusually short or long sales cycles."""
-    return outcomes.landing_page_cycle_outliers(report_fact_of(spark, folder))
+    return outcomes.landing_page_cycle_outliers(stored_once(outcomes.page_cycles(report_fact_of(spark, folder)), "page-cycles"))
 
 
 def loss_reasons_by_origin(spark: SparkSession, folder: str) -> DataFrame:
