@@ -1,20 +1,22 @@
 """Language-model scores by online logistic context mixing.
 
-A word is spelled bit by bit. For each bit, several predictors look up a hashed context (the last
-one to six bytes) and answer with the log odds they have counted; gated weights add the answers up, and an adaptive map corrects what the sum gets wrong.
-The weights and the map are learnt online, in one pass over the corpus's distinct words.
-
-Words that the corpus has are also predicted by their counts, overall and among documents of the
-same kind. The kind of a document is a hash of its commonest word, which tells languages and styles
-apart; the score pays for naming it, so scores remain true log probabilities.
+Texts are predicted in their order, bit by bit. A word that the corpus knows is named in two steps.
+First come the bits of its code, the upper part of its hash. Several predictors look up a hashed
+context each (nothing, the last very common word, the word before, the two before) and answer with the log odds they
+have counted; one more predicts what followed the same two words earlier in the text. Gated weights
+add the answers up, and an adaptive map corrects what the sum gets wrong. Then the word's share of
+all uses of its code says which word it is. New words are spelled, their bytes predicted in the same
+way from the bytes before; known words give up a part of one use each to make room for them.
+
+Counts cover all learning documents. The weights are learnt online from one fold of them, whose text is
+predicted before it is counted. So the scores are log probabilities of whole texts in order.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,67 +28,273 @@ from pyspark.sql import functions as F
 from ledgerkite.llm.tables import LOWER, UPPER, in_fold, materialize, read_text_table
 
 FOLDS = 10
-KINDS = 64
 END = b" "  # no word holds a space, so it can stand for the end of a text
+MAX_TABLE_BITS = 22  # counters of running text grow with the corpus up to 2^22 pairs, 32 MB in a worker
 _FOLD = bytes.maketrans(UPPER.encode(), LOWER.encode())
-_ORDERS = (1, 2, 3, 4, 6)  # bytes of context within the word
+_CODE_BITS = 12
+_MARKS = 16
+_CONTEXTS = 4
+_RUN = 1 << 13  # words predicted at a time
+_ORDERS = (1, 2, 3, 4, 6)  # bytes of context within a spelled word
 _GATES = 64  # place of the byte in the word, up to eight, and of the bit in the byte
 _SLOT_BITS = 18
+_MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _CHUNK = 4096
-_STEPS = 24
+_STEPS = 24  # of the log odds, in the correction maps
+_FINE = 40 * _STEPS  # of the log odds, in the probabilities
+
+
+class _Numbers(dict):
+    """A number for every word of a block: its CRC-32, or the next free one where two words meet."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.taken: set[int] = set()
+
+    def __missing__(self, word: bytes) -> int:
+        number = crc32(word)
+        while number in self.taken:
+            number = (number + 1) & 0xFFFFFFFF
+        self.taken.add(number)
+        self[word] = number
+        return number
 
 
 def encode_documents(documents: DataFrame) -> DataFrame:
-    """Replace texts by word counts, one block of documents at a time.
+    """Replace texts by the numbers of their words, in order, one block of documents at a time.
 
-    A block's documents refer to words by number; one more row per block lists the ``words`` and
-    how often each occurs in learning documents of each kind. That row has no documents' ``ids``.
+    One more row per block lists its ``words`` with their numbers and how often learning documents
+    use them. That row has no documents' ``ids``. ``tuning`` marks the learning documents that the
+    weights are learnt from.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
         for batch in batches:
-            new = count()
-            number: dict[int, dict[bytes, int]] = defaultdict(lambda: defaultdict(new.__next__))
-            ids, uses, ends = array("i"), array("i"), [0]
+            number, ids, ends = _Numbers(), array("I"), [0]
             for text in batch.column("text"):
-                counts = Counter((text.as_py() or "").encode("utf-8", "replace").translate(_FOLD).split())
-                common = max(zip(counts.values(), counts, strict=True))[1] if counts else b""
-                counts[END] += 1
-                ids.extend(map(number[sum(common[:8]) * 37 % KINDS].__getitem__, counts))
-                uses.extend(counts.values())
+                ids.extend(map(number.__getitem__, (text.as_py() or "").encode("utf-8", "replace").translate(_FOLD).split()))
+                ids.append(number[END])
                 ends.append(len(ids))
             n = batch.num_rows
-            ids, uses, offsets = np.array(ids, np.int32), np.array(uses, np.int32), pa.array([*ends, ends[-1]], pa.int32())
+            ids = np.array(ids, np.uint32)
             learning = np.repeat(~np.array(batch.column("held_out").to_pylist(), bool), np.diff(ends))
-            learnt = np.bincount(ids, uses * learning, next(new)).astype(np.int64)
-            kinds = np.repeat([*number], [len(w) for w in number.values()]).astype(np.int32)
-            own = np.fromiter((i for words in number.values() for i in words.values()), np.int32, len(kinds))
-            words = pa.array([w for words in number.values() for w in words], pa.binary()).cast(pa.string())
-            lexicon = pa.StructArray.from_arrays([pa.array(kinds), words, pa.array(own), pa.array(learnt[own])], ["kind", "word", "id", "uses"])
+            seen, uses = np.unique(ids[learning], return_counts=True)
+            own = np.fromiter(number.values(), np.uint32, len(number))
+            learnt = np.zeros(len(own), np.int64)
+            if len(seen):
+                at = np.minimum(np.searchsorted(seen, own), len(seen) - 1)
+                learnt = np.where(seen[at] == own, uses[at], 0)
+            words = pa.array([*number], pa.binary()).cast(pa.string())
+            lexicon = pa.StructArray.from_arrays([words, pa.array(own.view(np.int32)), pa.array(learnt)], ["word", "id", "uses"])
+            none = lambda kind: pa.nulls(1, kind)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(n + 1, block)),
-                    pa.concat_arrays([batch.column("doc_id"), pa.nulls(1, batch.column("doc_id").type)]),
-                    pa.concat_arrays([batch.column("held_out"), pa.nulls(1, pa.bool_())]),
-                    pa.ListArray.from_arrays(offsets, pa.array(ids)),
-                    pa.ListArray.from_arrays(offsets, pa.array(uses)),
+                    pa.concat_arrays([batch.column("doc_id"), none(batch.column("doc_id").type)]),
+                    pa.concat_arrays([batch.column("held_out"), none(pa.bool_())]),
+                    pa.concat_arrays([batch.column("tuning"), none(pa.bool_())]),
+                    pa.ListArray.from_arrays(pa.array([*ends, ends[-1]], pa.int32()), pa.array(ids.view(np.int32))),
                     pa.ListArray.from_arrays(pa.array([0] * (n + 1) + [len(lexicon)], pa.int32()), lexicon),
                 ],
-                ["block", "doc_id", "held_out", "ids", "uses", "words"],
+                ["block", "doc_id", "held_out", "tuning", "ids", "words"],
             )
             block += 1
 
-    return documents.select("doc_id", in_fold("doc_id", FOLDS).alias("held_out"), "text").mapInArrow(
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    return documents.select(
+        "doc_id", in_fold("doc_id", FOLDS).alias("held_out"), F.coalesce(fold == 1, F.lit(False)).alias("tuning"), "text"
+    ).mapInArrow(
         encode,
-        f"block long, doc_id {id_type}, held_out boolean, ids array<int>, uses array<int>, "
-        "words array<struct<kind:int,word:string,id:int,uses:long>>",
+        f"block long, doc_id {id_type}, held_out boolean, tuning boolean, ids array<int>, "
+        "words array<struct<word:string,id:int,uses:long>>",
     )
 
 
+class TextModel:
+    """Predictors of the code bits of running text, with their mixing weights and correction map.
+
+    Weights and map are held per bit and per gate: whether what followed earlier still fits.
+    """
+
+    def __init__(self, counts: np.ndarray, common: np.ndarray, learnt: np.ndarray | None = None):
+        k, gates = _CONTEXTS + 1, (_CODE_BITS, 2)
+        self.counts = counts  # (bit, slot)
+        self.common = common  # whether a code is among the commonest; such words tell languages and styles apart
+        self.said: np.ndarray | None = None
+        self.curve = np.zeros((*gates, k, k))
+        self.pull = np.zeros((*gates, k))
+        self.outcomes = np.zeros((*gates, _STEPS, 2))
+        if learnt is not None:
+            ends = np.cumsum([self.curve.size, self.pull.size])
+            for own, part in zip((self.curve, self.pull, self.outcomes), np.split(learnt, ends), strict=True):
+                own += part.reshape(own.shape)
+        self._settle()
+
+    def _settle(self) -> None:
+        """Weights from what the online steps have gathered, drawn a little towards equal trust."""
+        start = np.append(np.full(_CONTEXTS, 0.3), 1.0)
+        self.weights = np.linalg.solve(self.curve + np.eye(len(start)), (self.pull + start)[..., None])[..., 0]
+
+    def learnt(self) -> np.ndarray:
+        """All that weights and map rest on; the sum over several texts serves as ``learnt`` of a new model."""
+        return np.concatenate([self.curve.ravel(), self.pull.ravel(), self.outcomes.ravel()])
+
+    def _contexts(self, ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each word's code and the hashes of its contexts; the last is that of the two words before."""
+        word = ids.astype(np.uint64) + np.uint64(1)
+        place = np.arange(len(ids))
+        past = [np.where(place - start >= back, np.roll(word, back), np.uint64(0)) for back in (1, 2)]
+        code = (ids >> np.uint32(32 - _CODE_BITS)).astype(np.int64)
+        last = np.roll(np.maximum.accumulate(np.where(self.common[code], place, -1)), 1)
+        mark = np.where((last >= start) & (place > start), code[last] + 1, 0).astype(np.uint64)
+        return code, [np.zeros_like(word), mark * _MIX[2], past[0] * _MIX[0], (past[0] * _MIX[0] ^ past[1]) * _MIX[1]]
+
+    def _slots(self, code: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
+        """For each run of words and bit of their codes: the counters of all contexts and the bit itself."""
+        region = self.counts.shape[1] // _CONTEXTS
+        shift = np.uint64(64 - (region.bit_length() - 1 - 4))
+        for at in range(0, len(code), _RUN):
+            run = slice(at, at + _RUN)
+            c = code[run]
+            for bit in range(_CODE_BITS):
+                if bit % 4 == 0:  # the counters of four bits lie together
+                    node = ((c >> (_CODE_BITS - bit)) + (1 << bit)).astype(np.uint64) * _MIX[2]
+                    hashed = [((x[run] ^ node) * _MIX[0] ^ node) * _MIX[1] >> shift for x in contexts]
+                    base = np.stack([h.view(np.int64) * 16 + k * region for k, h in enumerate(hashed)])
+                inner = (c >> (_CODE_BITS - bit) & ((1 << bit % 4) - 1)) + (1 << bit % 4)
+                yield run, bit, base + inner, c >> (_CODE_BITS - 1 - bit) & 1
+
+    def count(self, ids: np.ndarray, start: np.ndarray) -> None:
+        flat = self.counts.reshape(-1)
+        for _, _, slots, bit in self._slots(*self._contexts(ids, start)):
+            np.add.at(flat, (slots + bit * self.counts.shape[1]).ravel(), np.int32(1))
+
+    def log10(self, ids: np.ndarray, start: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Log probability of each word's code after the words before it in its text.
+
+        ``start`` is the place of the text's first word. With ``learn``, weights and map follow the outcomes.
+        """
+        if self.said is None:
+            self.said = (np.log(self.counts[1] + np.float32(0.2)) - np.log(self.counts[0] + np.float32(0.2))).astype(np.float32)
+        code, contexts = self._contexts(ids, start)
+        differs = code ^ _followed(code, contexts[-1] ^ start.astype(np.uint64) * _MIX[2])
+        total = np.ones(len(ids))
+        chances = None
+        for run, i, slots, bit in self._slots(code, contexts):
+            if chances is None or (learn and i == 0):
+                chances, weights = self._chances(), self.weights.astype(np.float32)
+            said = self.said.take(slots)
+            gate = (differs[run] >> (_CODE_BITS - i) == 0).astype(np.int64)
+            hint = gate * (1 - 2 * (bit ^ (differs[run] >> (_CODE_BITS - 1 - i) & 1) ^ 1))
+            odds = weights[i, :, :-1] @ said
+            odds = np.where(gate, odds[1] + weights[i, 1, -1] * hint, odds[0])
+            step = (odds * np.float32(_FINE / 16) + np.float32(_FINE / 2)).clip(0, _FINE - 1).astype(np.int64)
+            total[run] *= chances[i].take(step + _FINE * (2 * gate + bit))
+            if learn:
+                p = _squash(odds.astype(float))
+                said = np.concatenate([said, hint[None]])
+                for side in (0, 1):
+                    x, q, b = said[:, gate == side], p[gate == side], bit[gate == side]
+                    curve = (x * (q * (1 - q))) @ x.T
+                    self.curve[i, side] += curve
+                    self.pull[i, side] += curve @ self.weights[i, side] + x @ (b - q)
+                coarse = (gate * _STEPS + step * _STEPS // _FINE) * 2 + bit
+                self.outcomes[i] += np.bincount(coarse, minlength=4 * _STEPS).reshape(2, _STEPS, 2)
+                if i == _CODE_BITS - 1:
+                    self._settle()
+        return np.log10(total)
+
+    def _chances(self) -> np.ndarray:
+        """Probability of each code bit, by gate, value of the bit and step of the mixed log odds."""
+        p = _squash((np.arange(_FINE) + 0.5) * (16 / _FINE) - 8)
+        coarse = p.reshape(_STEPS, -1).mean(axis=1)
+        refined = (self.outcomes[..., 1] + 20 * coarse) / (self.outcomes.sum(axis=-1) + 20)
+        final = (p + np.repeat(refined, _FINE // _STEPS, axis=-1)) / 2
+        return np.stack([1 - final, final], axis=2).reshape(_CODE_BITS, -1)
+
+
+def _followed(code: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """The code of the word that came last time after the same context; -1 where there was none."""
+    order = np.argsort(context, kind="stable")
+    again = context[order[1:]] == context[order[:-1]]
+    followed = np.full(len(code), -1)
+    followed[order[1:][again]] = code[order[:-1][again]]
+    return followed
+
+
+def _squash(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-odds.clip(-30, 30)))
+
+
+def _runs(lists: pa.ListArray, most: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of whole texts, about ``most`` at a time, with the place of each text's first word."""
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+    ids, at, done = lists.flatten().to_numpy().view(np.uint32), 0, 0
+    while done < len(ends):
+        upto = max(done + 1, int(np.searchsorted(ends, at + most, "right")))
+        sizes = np.diff(ends[done:upto], prepend=at)
+        yield ids[at : ends[upto - 1]], np.repeat(np.cumsum(sizes) - sizes, sizes)
+        at, done = int(ends[upto - 1]), upto
+
+
+def _read_texts(texts: DataFrame, slots: int, common: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Counters of running text over all ``texts``, and what is learnt for the weights.
+
+    Weights are learnt only where ``known`` counters are given to predict from. Every task sends its
+    counters in pieces, which are added in two levels; bytes of equal weight lie together, as most are zero.
+    """
+    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
+    piece = min(slots, 1 << 18)
+
+    def pack(table: np.ndarray) -> bytes:
+        return table.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+    def unpack(table: bytes) -> np.ndarray:
+        return np.ascontiguousarray(np.frombuffer(table, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = TextModel(np.zeros((2, slots), np.int32), common)
+        model = None if shared is None else TextModel(shared.value, common)
+        some = False
+        for batch in batches:
+            for ids, start in _runs(batch.column("ids")):
+                some = True
+                if model:
+                    model.log10(ids, start, learn=True)
+                own.count(ids, start)
+        if some:
+            tables = [pack(t) for t in own.counts.reshape(-1, piece)] + ([model.learnt().tobytes()] if model else [])
+            places = [*range(2 * slots // piece)] + ([-1] if model else [])
+            task = [TaskContext.get().partitionId() % 64] * len(places)
+            for row in zip(places, task, tables, strict=True):
+                yield pa.RecordBatch.from_pylist([dict(zip(("place", "task", "counters"), row, strict=True))], schema)
+
+    def add(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in groups:
+            for place, task, table in zip(*(batch.column(c).to_pylist() for c in ("place", "task", "counters")), strict=True):
+                values = np.frombuffer(table) if place < 0 else unpack(table)
+                total = values.copy() if total is None else total + values
+        yield pa.RecordBatch.from_pylist([{"place": place, "task": task, "counters": total.tobytes() if place < 0 else pack(total)}], schema)
+
+    schema = pa.schema([("place", pa.int32()), ("task", pa.int32()), ("counters", pa.binary())])
+    kept = "place int, task int, counters binary"
+    parts = texts.select("ids").mapInArrow(read, kept)
+    for keys in (["place", "task"], ["place"]):
+        parts = parts.groupBy(*keys).applyInArrow(add, kept)
+    counts, learnt = np.zeros((2 * slots // piece, piece), np.int32), None
+    for row in parts.toLocalIterator():
+        if row.place < 0:
+            learnt = np.frombuffer(row.counters)
+        else:
+            counts[row.place] = unpack(row.counters)
+    return counts.reshape(2, slots), learnt
+
+
 class Speller:
-    """Bit predictors with their mixing weights and correction map."""
+    """Bit predictors of the bytes of new words, with their mixing weights and correction map."""
 
     def __init__(self, counts: np.ndarray | None = None, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
         n = len(_ORDERS)
@@ -153,7 +361,7 @@ class Speller:
 
 
 def _sum_tables(lexicon: DataFrame) -> np.ndarray:
-    """Counters over all distinct learnt words; partial tables are added in two levels."""
+    """Counters over all distinct words learnt once; partial tables are added in two levels."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         speller = Speller()
@@ -166,78 +374,58 @@ def _sum_tables(lexicon: DataFrame) -> np.ndarray:
         return group.iloc[:1].assign(table=[np.sum(np.stack(group["table"]), axis=0)])
 
     schema = "chunk long, task long, table array<float>"
-    parts = lexicon.where("uses > 0").select("word").mapInPandas(count, schema)
+    parts = lexicon.where("uses = 1").select("word").mapInPandas(count, schema)
     parts = parts.groupBy("chunk", "task").applyInPandas(add, schema).groupBy("chunk").applyInPandas(add, schema)
     table = parts.toPandas().sort_values("chunk")
     empty = Speller().counts
     return np.concatenate(list(table["table"])).astype(np.float32).reshape(empty.shape) if len(table) else empty
 
 
-def _shares(experts: np.ndarray, mass: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """How far to trust each expert: expectation-maximisation on words predicted as unseen."""
-    trust = np.full(experts.shape[1], 1 / experts.shape[1])
-    for _ in range(rounds):
-        part = experts * trust
-        trust = (part / (part.sum(axis=1, keepdims=True) + 1e-300) * mass[:, None]).sum(axis=0) / max(1, mass.sum())
-    return trust
+def score_words(lexicon: DataFrame, code_uses: np.ndarray, discount: float, new: float) -> DataFrame:
+    """What each ``word`` of the lexicon adds to the log10 probability of its code, as ``named``.
 
-
-def score_words(lexicon: DataFrame, kind_totals: np.ndarray) -> DataFrame:
-    """Learnt ``uses`` and ``mixed`` log10 probability of every ``word`` and ``kind`` of the lexicon.
-
-    ``lexicon`` has one row per word: its ``uses`` in learning, and the same per kind as two arrays.
+    ``lexicon`` has one row per word with its ``uses`` in learning. A known word is named by its share of
+    ``code_uses``, each word's uses less ``discount``; any other is spelled, with probability ``new``. The
+    spelling is learnt from words used once, which are most like new ones.
     """
-    total = int(kind_totals.sum())
-    sizes = np.maximum(kind_totals, 1)
     counts = lexicon.sparkSession.sparkContext.broadcast(_sum_tables(lexicon))
 
-    def experts(batch: pd.DataFrame, spelled: np.ndarray, unseen: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Row, kind, uses and each expert's probability for every word and kind."""
-        row = np.repeat(np.arange(len(batch)), batch["kinds"].map(len))
-        kind, own = np.concatenate(list(batch["kinds"])), np.concatenate(list(batch["kind_uses"]))
-        everywhere = np.maximum(0, batch["uses"].to_numpy() - unseen)[row] / max(1, total)
-        return row, kind, own, np.stack([np.maximum(0, own - unseen) / sizes[kind], everywhere, 10 ** spelled[row]], axis=1)
-
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        speller, trusts = Speller(counts.value), []
+        speller, some = Speller(counts.value), False
         for batch in batches:
-            parts = [speller.log10(list(batch["word"].iloc[at : at + 2000]), 0.02) for at in range(0, len(batch), 2000)]
-            if parts:
-                _, _, own, chances = experts(batch, np.concatenate(parts), 1)
-                trusts.append(np.append(_shares(chances, own) * own.sum(), own.sum()))
-        if trusts:
-            trust = np.sum(trusts, axis=0)
-            yield pd.DataFrame({"weights": [speller.weights.ravel()], "refined": [speller.refined.ravel()], "trust": [trust[:3] / trust[3]]})
+            for at in range(0, len(batch), 2000):
+                speller.log10(list(batch["word"].iloc[at : at + 2000]), 0.02)
+                some = True
+        if some:
+            yield pd.DataFrame({"weights": [speller.weights.ravel()], "refined": [speller.refined.ravel()]})
 
     means = (
-        lexicon.where("uses > 0")
-        .mapInPandas(learn, "weights array<double>, refined array<double>, trust array<double>")
-        .select(F.explode(F.array(*[F.struct(F.lit(k).alias("part"), F.col(k).alias("v")) for k in ("weights", "refined", "trust")])).alias("x"))
+        lexicon.where("uses = 1")
+        .mapInPandas(learn, "weights array<double>, refined array<double>")
+        .select(F.explode(F.array(*[F.struct(F.lit(k).alias("part"), F.col(k).alias("v")) for k in ("weights", "refined")])).alias("x"))
         .select("x.part", F.posexplode("x.v").alias("at", "v"))
         .groupBy("part", "at")
         .agg(F.avg("v").alias("v"))
         .toPandas()
         .sort_values("at")
     )
-    new = Speller()
+    fresh = Speller()
     mean = lambda part, other: means["v"][means["part"] == part].to_numpy().reshape(other.shape) if len(means) else other
-    weights, refined = mean("weights", new.weights), mean("refined", new.refined)
-    trust = np.maximum(mean("trust", np.array([0.0, 0.0, 1.0])), 1e-4)
-    trust = trust / trust.sum()
+    weights, refined = mean("weights", fresh.weights), mean("refined", fresh.refined)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         speller = Speller(counts.value, weights, refined)
         for batch in batches:
-            if batch.empty:
-                continue
-            spelled = speller.log10(list(batch["word"]))
-            row, kind, _, chances = experts(batch, spelled, 0)
-            uses = batch["uses"].to_numpy()[row]
-            # A spelling too unlikely for a double keeps its own logarithm.
-            mixed = np.maximum(np.log10(np.maximum(chances @ trust, 1e-300)), spelled[row] + np.log10(trust[2]))
-            yield pd.DataFrame({"kind": kind, "word": batch["word"].to_numpy()[row], "uses": uses, "mixed": mixed.astype(np.float32)})
+            uses, words = batch["uses"].to_numpy(), batch["word"]
+            spelled = uses == 0
+            named = np.zeros(len(batch))
+            if spelled.any():
+                named[spelled] = speller.log10(list(words[spelled])) + np.log10(new)
+            codes = np.fromiter((crc32(w.encode()) for w in words[~spelled]), np.int64) >> (32 - _CODE_BITS)
+            named[~spelled] = np.log10((uses[~spelled] - discount) / code_uses[codes]) + np.log10(1 - new)
+            yield batch.assign(named=named.astype(np.float32))
 
-    return lexicon.mapInPandas(score, "kind int, word string, uses long, mixed float")
+    return lexicon.mapInPandas(score, "word string, uses long, named float")
 
 
 def language_model_scores(documents: DataFrame) -> DataFrame:
@@ -250,43 +438,57 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     not learnt from. Other columns are ignored, and an empty table gives an empty result.
     """
     encoded = materialize(encode_documents(documents), "encoded")
-    words = encoded.where("size(words) > 0").select("block", F.explode("words").alias("w")).select("block", "w.*")
-    by_kind = words.repartition("word").groupBy("word", "kind").agg(F.sum("uses").alias("n"))
-    by_word = by_kind.groupBy("word").agg(F.sum("n").alias("uses"), F.collect_list(F.struct("kind", "n")).alias("k"))
-    lexicon = materialize(by_word.select("word", "uses", F.col("k.kind").alias("kinds"), F.col("k.n").alias("kind_uses")), "lexicon")
-    totals = np.zeros(KINDS, np.int64)
-    for row in lexicon.select(F.inline(F.arrays_zip(F.col("kinds").alias("kind"), F.col("kind_uses").alias("n")))).groupBy("kind").agg(F.sum("n").alias("n")).collect():
-        totals[row.kind] = row.n
-    distinct = lexicon.where("uses > 0").count()
-    scored = score_words(lexicon, totals)
-    known = words.select("block", "kind", "word", "id").join(scored, ["word", "kind"]).select(
-        F.col("block").alias("of"), "id", scored["uses"], "mixed", F.octet_length("word").alias("bytes")
+    words = encoded.where("size(words) > 0").select("block", F.inline("words"))
+    lexicon = materialize(words.groupBy("word").agg(F.sum("uses").alias("uses")), "lexicon")
+    code = F.shiftright(F.crc32(F.col("word").cast("binary")), 32 - _CODE_BITS)
+    codes = (
+        lexicon.where("uses > 0")
+        .groupBy(code.alias("code"))
+        .agg(
+            F.sum("uses").alias("uses"),
+            F.count("*").alias("n"),
+            F.count_if(F.col("uses") == 1).alias("once"),
+            F.count_if(F.col("uses") == 2).alias("twice"),
+        )
+        .toPandas()
+    )
+    train_tokens, distinct, once, twice = (int(codes[c].sum()) for c in ("uses", "n", "once", "twice"))
+    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    code_uses = np.zeros(1 << _CODE_BITS)
+    code_uses[codes["code"].astype(int)] = codes["uses"] - discount * codes["n"]
+    common = np.isin(np.arange(len(code_uses)), codes.nlargest(_MARKS, ["uses", "code"])["code"])
+    scored = score_words(lexicon, code_uses, discount, (discount * distinct + 1) / (train_tokens + 2))
+    known = words.select("block", "word", "id").join(scored, "word").select(
+        F.col("block").alias("of"), "id", "uses", "named", F.octet_length("word").alias("bytes")
     )
-    train_tokens = int(totals.sum())
+
+    texts = encoded.where("size(ids) > 0").select("block", "doc_id", "held_out", "tuning", "ids")
+    slots = 1 << min(MAX_TABLE_BITS, max(16, train_tokens.bit_length() + 4))
+    most, _ = _read_texts(texts.where("not held_out and not tuning"), slots, common)
+    rest, learnt = _read_texts(texts.where("not held_out and tuning"), slots, common, most)
+    counts = documents.sparkSession.sparkContext.broadcast(most + rest)
 
     def total(docs: pa.Table, table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        value = np.zeros((len(ids), 4))
-        learnt = table.column("uses").to_numpy()
-        value[ids, 0] = learnt > 0
-        value[ids, 1] = np.log10((learnt + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
-        value[ids, 2] = table.column("mixed").to_numpy()
-        value[ids, 3] = table.column("bytes").to_numpy()
-        lists, uses = docs.column("ids").combine_chunks(), docs.column("uses").combine_chunks()
-        length = lists.value_lengths().to_numpy()
-        row = np.repeat(np.arange(len(length)), length)
-        n = lists.flatten().to_numpy()
-        times = uses.flatten().to_numpy().astype(float)
-        known, base, mixed, size = (np.bincount(row, value[n, k] * times, len(length)) for k in range(4))
-        tokens = np.bincount(row, times, len(length))
-        score = mixed - np.log10(KINDS)
+        table = table.sort_by("id")
+        number, uses, named, size = (table.column(c).to_numpy() for c in ("id", "uses", "named", "bytes"))
+        base = np.log10((uses + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
+        model, sums = TextModel(counts.value, common, learnt), []
+        lists = docs.column("ids").combine_chunks()
+        for ids, start in _runs(lists):
+            at = np.searchsorted(number, ids.view(np.int32))
+            first = np.flatnonzero(np.arange(len(ids)) == start)
+            score = np.where(uses[at] > 0, model.log10(ids, start), 0) + named[at]
+            per_word = np.stack([(uses > 0)[at], base[at], score, size[at]])
+            sums.append(np.add.reduceat(per_word, first, axis=1))
+        known, base, score, size = np.concatenate(sums, axis=1)
+        tokens = lists.value_lengths().to_numpy()
         return pa.table(
             {
                 "doc_id": docs.column("doc_id"),
                 "held_out": docs.column("held_out"),
                 "n_tokens": tokens.astype(np.int64),
                 "n_known": np.rint(known).astype(np.int64),
-                "train_tokens": np.full(len(length), train_tokens),
+                "train_tokens": np.full(len(tokens), train_tokens),
                 "base_score": base,
                 "score": score,
                 "bits_per_byte": -score / np.log10(2) / (size + tokens - 1),
@@ -294,8 +496,7 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
         )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = encoded.where("size(ids) > 0").select("block", "doc_id", "held_out", "ids", "uses")
-    return texts.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
+    return texts.drop("tuning").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
         total,
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, bits_per_byte double",

@@ -8,7 +8,9 @@ import re
 import zlib
 from collections import Counter
 
-from ledgerkite.llm.context_mixing import Speller, language_model_scores
+import numpy as np
+
+from ledgerkite.llm.context_mixing import Speller, TextModel, language_model_scores
 
 
 def tokens(text):
@@ -50,5 +52,44 @@ def test_spelling_is_a_probability():
     assert 0 < p.sum() <= 1.000001
 
 
+def test_word_order_counts(documents_of):
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
+    after = {w: pick.sample(words, 3) for w in words}
+
+    def text():
+        line = [pick.choice(words)]
+        while len(line) < 80:
+            line.append(pick.choice(after[line[-1]]))
+        return line
+
+    held = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 10 == 0][:20]
+    learnt = [(i, " ".join(text())) for i in range(500) if zlib.crc32(str(i).encode()) % 10]
+    lines = [text() for _ in held]
+    ordered = [(i, " ".join(line)) for i, line in zip(held, lines, strict=True)]
+    mixed = [(i, " ".join(pick.sample(line, len(line)))) for i, line in zip(held, lines, strict=True)]
+    score = lambda rows: {r.doc_id: r for r in language_model_scores(documents_of(learnt + rows)).collect() if r.held_out}
+    a, b = score(ordered), score(mixed)
+    assert all(abs(a[i].base_score - b[i].base_score) < 1e-6 for i in held)
+    assert all(a[i].score > b[i].score + 10 for i in held)
+    assert all(a[i].score > 0.8 * a[i].base_score for i in held)
+
+
+def test_codes_after_a_text_sum_to_one():
+    pick = np.random.default_rng(3)
+    text = pick.choice(pick.integers(0, 1 << 32, 50, np.uint32), 5000)
+    start = np.arange(5000) // 100 * 100
+    common = np.zeros(1 << 12, bool)
+    common[text[:5] >> 20] = True
+    model = TextModel(np.zeros((2, 1 << 16), np.int32), common)
+    model.count(text, start)
+    model.log10(text, start, learn=True)
+    # Every possible code as the last word of a copy of the same text, which repeats two of its words.
+    every = np.arange(1 << 12, dtype=np.uint32) << np.uint32(20)
+    copies = np.column_stack([np.tile(text[[0, 1, 2, 0, 1]], (len(every), 1)), every]).ravel()
+    last = model.log10(copies, np.arange(len(copies)) // 6 * 6)[5::6]
+    assert abs((10**last).sum() - 1) < 1e-6
+
+
 def test_empty_table(documents_of):
     assert language_model_scores(documents_of([])).count() == 0
