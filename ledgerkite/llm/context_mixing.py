@@ -118,11 +118,12 @@ class TextModel:
     Weights and map are held per bit and per gate: whether what followed earlier still fits.
     """
 
-    def __init__(self, counts: np.ndarray, common: np.ndarray, learnt: np.ndarray | None = None):
+    def __init__(self, counts: np.ndarray | None, common: np.ndarray, learnt: np.ndarray | None = None, said: np.ndarray | None = None):
         k, gates = _CONTEXTS + 1, (_CODE_BITS, 2)
-        self.counts = counts  # (bit, slot)
+        self.counts = counts  # (bit, slot); a model that only predicts can do with the log odds
         self.common = common  # whether a code is among the commonest; such words tell languages and styles apart
-        self.said: np.ndarray | None = None
+        self.said = None if said is None else said.astype(np.float32)
+        self.slots = len(said) if counts is None else counts.shape[1]
         self.curve = np.zeros((*gates, k, k))
         self.pull = np.zeros((*gates, k))
         self.outcomes = np.zeros((*gates, _STEPS, 2))
@@ -153,7 +154,7 @@ class TextModel:
 
     def _slots(self, code: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
         """For each run of words and bit of their codes: the counters of all contexts and the bit itself."""
-        region = self.counts.shape[1] // _CONTEXTS
+        region = self.slots // _CONTEXTS
         shift = np.uint64(64 - (region.bit_length() - 1 - 4))
         for at in range(0, len(code), _RUN):
             run = slice(at, at + _RUN)
@@ -169,7 +170,7 @@ class TextModel:
     def count(self, ids: np.ndarray, start: np.ndarray) -> None:
         flat = self.counts.reshape(-1)
         for _, _, slots, bit in self._slots(*self._contexts(ids, start)):
-            np.add.at(flat, (slots + bit * self.counts.shape[1]).ravel(), np.int32(1))
+            np.add.at(flat, (slots + bit * self.slots).ravel(), np.int32(1))
 
     def log10(self, ids: np.ndarray, start: np.ndarray, learn: bool = False) -> np.ndarray:
         """Log probability of each word's code after the words before it in its text.
@@ -177,7 +178,7 @@ class TextModel:
         ``start`` is the place of the text's first word. With ``learn``, weights and map follow the outcomes.
         """
         if self.said is None:
-            self.said = (np.log(self.counts[1] + np.float32(0.2)) - np.log(self.counts[0] + np.float32(0.2))).astype(np.float32)
+            self.said = _log_odds(self.counts).astype(np.float32)
         code, contexts = self._contexts(ids, start)
         differs = code ^ _followed(code, contexts[-1] ^ start.astype(np.uint64) * _MIX[2])
         total = np.ones(len(ids))
@@ -224,6 +225,11 @@ def _followed(code: np.ndarray, context: np.ndarray) -> np.ndarray:
     return followed
 
 
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    """What counters answer, in a quarter of their size for sending to workers."""
+    return (np.log(counts[1] + np.float32(0.2)) - np.log(counts[0] + np.float32(0.2))).astype(np.float16)
+
+
 def _squash(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-odds.clip(-30, 30)))
 
@@ -245,7 +251,7 @@ def _read_texts(texts: DataFrame, slots: int, common: np.ndarray, known: np.ndar
     Weights are learnt only where ``known`` counters are given to predict from. Every task sends its
     counters in pieces, which are added in two levels; bytes of equal weight lie together, as most are zero.
     """
-    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
+    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(_log_odds(known))
     piece = min(slots, 1 << 18)
 
     def pack(table: np.ndarray) -> bytes:
@@ -256,7 +262,7 @@ def _read_texts(texts: DataFrame, slots: int, common: np.ndarray, known: np.ndar
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = TextModel(np.zeros((2, slots), np.int32), common)
-        model = None if shared is None else TextModel(shared.value, common)
+        model = None if shared is None else TextModel(None, common, said=shared.value)
         some = False
         for batch in batches:
             for ids, start in _runs(batch.column("ids")):
@@ -466,13 +472,13 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     slots = 1 << min(MAX_TABLE_BITS, max(16, train_tokens.bit_length() + 4))
     most, _ = _read_texts(texts.where("not held_out and not tuning"), slots, common)
     rest, learnt = _read_texts(texts.where("not held_out and tuning"), slots, common, most)
-    counts = documents.sparkSession.sparkContext.broadcast(most + rest)
+    said = documents.sparkSession.sparkContext.broadcast(_log_odds(most + rest))
 
     def total(docs: pa.Table, table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         number, uses, named, size = (table.column(c).to_numpy() for c in ("id", "uses", "named", "bytes"))
         base = np.log10((uses + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
-        model, sums = TextModel(counts.value, common, learnt), []
+        model, sums = TextModel(None, common, learnt, said.value), []
         lists = docs.column("ids").combine_chunks()
         for ids, start in _runs(lists):
             at = np.searchsorted(number, ids.view(np.int32))
