@@ -86,7 +86,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
         F.col("k.block").alias("block"), F.col("bits").bitwiseAND(F.col("k.mask")).bitwiseXOR(F.col("k.flip")).alias("variant"), "bits"
     )
     left, right = variants.withColumnRenamed("bits", "a"), variants.withColumnRenamed("bits", "b")
-    met = left.join(right, ["block", "variant"]).where(
+    # Spark takes the variants to be as few as the fingerprints and would send all of them to every worker.
+    met = left.join(right.hint("merge"), ["block", "variant"]).where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
     return met.select("a", "b").distinct()

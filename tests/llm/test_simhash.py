@@ -34,6 +34,12 @@ def test_pairs_match_brute_force(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
 
 
+def test_variants_are_never_sent_whole_to_every_worker(spark):
+    fingerprints = spark.range(1000).selectExpr("xxhash64(id) as bits")
+    plan = near_fingerprints(fingerprints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_reach_through_links(documents_of):
     base = " ".join(f"w{i}" for i in range(300))
     rows = [(5, base), (3, base), (9, base + " end"), (2, None), (8, ""), (7, "something else here"), (7, "something else here")]
