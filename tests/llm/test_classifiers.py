@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerkite.llm import quality, toxicity
 
@@ -106,3 +107,19 @@ def test_pair_weights_minimise_the_ranking_loss():
             slope = slope - (gap / (1 + np.exp(gap @ plain))[:, None]).sum(axis=0) / 500
         plain = plain - 0.5 * slope
     assert w == pytest.approx(plain, abs=1e-5)
+
+
+def test_groups_give_the_sums_of_all_their_pairs():
+    draw = np.random.default_rng(5)
+    good, bad = draw.normal(0.4, 1, (30, 3)), draw.normal(0, 1, (20, 3))
+    grouped = quality.newton_steps(lambda w: quality.group_sums(good, bad, w), 3, 0.01, 30)
+    assert grouped == pytest.approx(quality.fit_pairs(np.repeat(good, 20, axis=0), np.tile(bad, (30, 1)), 0.01, 30))
+
+
+def test_quality_is_learnt_from_every_label(spark):
+    """Bad examples come last in the order of hashed ids, behind more than 20,000 good ones."""
+    ids = [r.id for r in spark.range(27_000).orderBy(F.xxhash64("id")).collect()]
+    bad = set(ids[-1000:])
+    docs = spark.createDataFrame([(i, "no no no no" if i in bad else f"Some text, number {i}.", "x") for i in ids], SCHEMA)
+    got = quality.score_quality(docs, spark.createDataFrame([(i, int(i not in bad), 0) for i in ids], LABELS)).collect()
+    assert all(r.predicted == (r.doc_id not in bad) for r in got)
