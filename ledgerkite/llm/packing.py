@@ -107,19 +107,23 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int)
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
-            rows = []
+        # Ids take more room than text, so few documents at a time keep a worker small.
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            rows, texts = [], []
             for row, text in enumerate(batch.column("text")):
                 ids = tokenizer.encode(text.as_py() or "") + end
+                texts.append(ids)
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at : at + 4 * max_tokens]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             row, piece, *rest = np.array(rows, np.int64).reshape(-1, 5).T
             columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, rest)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+            ends = np.cumsum(np.append(0, rest[1])).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), "<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        pieces, f"doc_id {id_field.dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+        pieces, f"doc_id {id_field.dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, ids array<int>"
     )
 
 
@@ -155,8 +159,9 @@ def best_fit(lengths: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarra
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = Limits()) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``ids``, ``sequence_id``, ``offset``.
 
+    ``ids`` are the piece's tokens; those of a sequence's pieces, by ``offset``, are what a model trains on.
     Pieces are dealt evenly to tasks of about ``pieces_per_task``, each of which fills its own
     sequences, so a task leaves at most a few of its thousands of sequences partly empty at any
     size of the table. Null and empty texts are one piece that holds only the end-of-document id.
@@ -165,7 +170,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = L
     """
     if limits.attention < limits.tokens**2 or limits.documents < 1:
         raise ValueError("a sequence must have room for one full piece")
-    pieces = materialize(cut_into_pieces(documents, tokenizer_path, limits.tokens), "pieces")
+    pieces = materialize(
+        cut_into_pieces(documents, tokenizer_path, limits.tokens).withColumn("row", F.monotonically_increasing_id()), "pieces"
+    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -174,15 +181,16 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = L
         table = pa.Table.from_batches(held)
         sequence, offset = best_fit(table.column("length").to_numpy(), limits)
         first = TaskContext.get().partitionId() << 32
-        packed = table.append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset.astype(np.int64)))
-        yield from packed.to_batches()
+        placed = table.select(["row"]).append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset.astype(np.int64)))
+        yield from placed.to_batches()
 
+    # Only lengths are needed to find the places; tokens are read again for the result, if it is asked for them.
     tasks = -(-max(1, pieces.count()) // limits.pieces_per_task)
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInArrow(pack, f"{columns}, sequence_id long, offset long")
+    places = pieces.select("row", "length").repartition(tasks).mapInArrow(pack, "row long, sequence_id long, offset long")
+    return pieces.join(materialize(places, "places"), "row").drop("row")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of the folder packed into sequences of 4096 tokens."""
+    """Where every document of the folder lies in sequences of 4096 tokens, with a checksum of its tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(read_text_table(spark, folder, "documents"), path)
+    return pack_documents(read_text_table(spark, folder, "documents"), path).drop("ids")

@@ -74,5 +74,15 @@ def test_pieces_restore_the_documents(documents_of):
     assert max(ends.values()) <= 4096
 
 
+def test_sequences_hold_the_tokens_of_the_documents(documents_of):
+    whole = Tokenizer.from_file(PATH)
+    rows = [*enumerate(TEXTS)]
+    got = pack_documents(documents_of(rows), PATH, Limits(pieces_per_task=5)).collect()
+    for i, text in rows:
+        pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.piece)
+        assert [t for r in pieces for t in r.ids] == [*whole.encode(text or "", add_special_tokens=False).ids, 1]
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in got)
+
+
 def test_empty_table(documents_of):
     assert pack_documents(documents_of([]), PATH).count() == 0
