@@ -51,14 +51,15 @@ def hashed_features(text: str | None, bits: int) -> np.ndarray:
 def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, s: Settings) -> tuple[np.ndarray, float]:
     """Weights of the buckets and the bias, from passes over the rows in the given order."""
     z, n = np.zeros(2**s.bits + 1), np.zeros(2**s.bits + 1)
-    rows = [np.append(r, 2**s.bits) for r in rows]  # the last coordinate is the bias
+    bias = np.int32(2**s.bits)  # the last coordinate; it is added row by row, as a copy of all rows would be large
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[i]) * np.maximum(np.abs(z[i]) - s.l1, 0)
         return -shrunk / ((s.beta + np.sqrt(n[i])) / s.alpha + s.l2)
 
     for _ in range(s.epochs):
-        for i, y in zip(rows, labels, strict=True):
+        for row, y in zip(rows, labels, strict=True):
+            i = np.append(row, bias)
             w = weights(i)
             g = (1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - y) * (s.toxic_weight if y else 1.0)
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / s.alpha * w
