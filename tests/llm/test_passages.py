@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from ledgerkite.llm.passages import Settings, compact_windows, longest_part, repeated_passages
+from ledgerkite.llm.passages import Settings, compact_windows, longest_part, repeated_passages, window_places, word_hashes
 
 
 def test_windows_cover_every_passage_once():
@@ -19,6 +19,13 @@ def test_windows_cover_every_passage_once():
                 assert len(own) == 1 and hashes[own[0][1]] == hashes[i:j].min()
 
 
+def test_places_are_those_of_the_windows():
+    pick = np.random.default_rng(2)
+    for n in (5, 7, 60, 300):
+        hashes = pick.permutation(n).astype(np.uint64)
+        assert window_places(hashes, 7).tolist() == sorted(at for _, at, _ in compact_windows(hashes, 7))
+
+
 def test_planted_passages(documents_of):
     pick = random.Random(3)
     prose = lambda n: [f"w{pick.randrange(3000)}" for _ in range(n)]
@@ -80,7 +87,58 @@ def test_passage_among_excerpts_that_almost_count(documents_of):
             start = pick.randrange(61 - n)
             rows[100 * k + i] = prose(50) + passage[start : start + n] + prose(50)
     got = repeated_passages(documents_of([(i, " ".join(w)) for i, w in rows.items()])).collect()
-    assert {r.doc_id: r.class_id for r in got if r.n_passages} == {100 * k + i: 100 * k for k in range(30) for i in (0, 39)}
+    expected = {100 * k + i: 100 * k for k in range(30) for i in (0, 39)}
+    expected[723] = 700  # 49 words of the passage, one other word, and by chance the passage's next word
+    assert {r.doc_id: r.class_id for r in got if r.n_passages} == expected
+
+
+def test_near_copies_among_excerpts(documents_of):
+    pick = random.Random(17)
+    prose = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
+    rows, pairs = {}, 12
+    for k in range(pairs):
+        passage = prose((60, 120)[k % 2])
+        close = [*passage]
+        for place in (30,) if k % 2 == 0 else (38, 80):  # no 50 words in a row stay equal
+            close[place] = "changed"
+        for i in range(150):
+            n = pick.randint(38, 49)
+            start = pick.randrange(len(passage) - n + 1)
+            part = {0: passage, 149: close}.get(i, passage[start : start + n])
+            rows[1000 * k + i] = prose(40) + part + prose(40)
+    got = repeated_passages(documents_of([(i, " ".join(w)) for i, w in rows.items()])).collect()
+    found = {r.doc_id: r.class_id for r in got}
+    assert all(found[1000 * k + 149] == found[1000 * k] for k in range(pairs))
+
+
+def test_links_match_a_comparison_of_all_pairs(documents_of):
+    pick = random.Random(19)
+    prose = lambda n: [f"w{pick.randrange(4000)}" for _ in range(n)]
+    sources, rows = [prose(90) for _ in range(8)], []
+    for _ in range(96):
+        part = [*pick.choice(sources)]
+        start, n = pick.randrange(40), pick.randint(40, 70)
+        part = part[start : start + n]
+        for _ in range(pick.randrange(3)):
+            place = pick.randrange(len(part))
+            part[place : place + pick.randrange(2)] = prose(pick.randrange(2))
+        rows.append(prose(pick.randrange(30)) + part + prose(pick.randrange(30)))
+    words = [word_hashes(" ".join(w)) for w in rows]
+    smallest = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if smallest[i] != smallest[j] and (longest_part(words[i], words[j], Settings()) or longest_part(words[j], words[i], Settings())):
+                low, high = sorted((smallest[i], smallest[j]))
+                smallest = [low if c == high else c for c in smallest]
+    got = {r.doc_id: r.class_id for r in repeated_passages(documents_of([(i, " ".join(w)) for i, w in enumerate(rows)])).collect()}
+    assert got == dict(enumerate(smallest))
+    assert 8 < len(set(smallest)) < 90
+
+
+def test_copies_of_one_text(documents_of):
+    long, short = " ".join(f"w{i}" for i in range(70)), " ".join(f"v{i}" for i in range(30))
+    got = {r.doc_id: (r.class_id, [tuple(p) for p in r.passages]) for r in repeated_passages(documents_of([(3, long), (2, long), (5, short), (6, short), (7, None), (8, None)])).collect()}
+    assert got == {2: (2, [(0, 70)]), 3: (2, [(0, 70)]), **{i: (i, []) for i in (5, 6, 7, 8)}}
 
 
 def test_several_passages_in_one_pair(documents_of):
