@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from ledgerkite.llm import passages
 from ledgerkite.llm.passages import Settings, compact_windows, longest_part, repeated_passages, window_places, word_hashes
 
 
@@ -152,3 +153,14 @@ def test_several_passages_in_one_pair(documents_of):
 
 def test_empty_table(documents_of):
     assert repeated_passages(documents_of([])).count() == 0
+
+
+def test_texts_that_share_nothing_are_not_shuffled(documents_of, monkeypatch):
+    pick, joined = random.Random(8), []
+    text = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    common = text(80)
+    rows = [(i, text(100)) for i in range(400)] + [(i, f"{text(60)} {common} {text(60)}") for i in (400, 401)]
+    join = passages.rows_with
+    monkeypatch.setattr(passages, "rows_with", lambda documents, *more: joined.append(documents.count()) or join(documents, *more))
+    assert {r.doc_id for r in repeated_passages(documents_of(rows)).where("n_passages > 0").collect()} == {400, 401}
+    assert len(joined) == 1 and 2 <= joined[0] < 10
