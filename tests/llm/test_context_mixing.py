@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 
+from test_tables import shuffle_files
+
 from ledgerkite.llm.context_mixing import Speller, TextModel, language_model_scores
 
 
@@ -93,3 +96,14 @@ def test_codes_after_a_text_sum_to_one():
 
 def test_empty_table(documents_of):
     assert language_model_scores(documents_of([])).count() == 0
+
+
+def test_learning_leaves_no_shuffle_files(spark, documents_of):
+    before = shuffle_files(spark)
+    scores = language_model_scores(documents_of([(i, f"one two three{i % 9} four{i}") for i in range(60)]))
+    for _ in range(50):  # Spark removes them in the background
+        if not (left := shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert scores.count() == 60
