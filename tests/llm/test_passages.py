@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerkite.llm import passages
 from ledgerkite.llm.passages import Settings, compact_windows, longest_part, repeated_passages, window_places, word_hashes
@@ -164,3 +165,53 @@ def test_texts_that_share_nothing_are_not_shuffled(documents_of, monkeypatch):
     monkeypatch.setattr(passages, "rows_with", lambda documents, *more: joined.append(documents.count()) or join(documents, *more))
     assert {r.doc_id for r in repeated_passages(documents_of(rows)).where("n_passages > 0").collect()} == {400, 401}
     assert len(joined) == 1 and 2 <= joined[0] < 10
+
+
+def surroundings(texts):
+    """Words and shingles of windows, as many words as fit around one place."""
+    words = np.zeros((len(texts), 200), np.uint16)
+    for row, text in zip(words, texts, strict=True):
+        row[: len(text)] = text
+    shingles = np.zeros((len(texts), 196), np.uint32)
+    for k in range(5):
+        shingles = shingles * np.uint32(65599) + words[:, k : k + 196]
+    shingles[words[:, 4:] == 0] = 0
+    return words, shingles, np.zeros(len(texts), int), np.count_nonzero(words, axis=1)
+
+
+def test_only_hopeless_pairs_are_passed_over():
+    pick, s = random.Random(8), Settings()
+    texts = []
+    for apart in (8, 15, 25, 40, 60):  # the same text with a changed word every so often
+        for size, kinds in ((200, 60000), (120, 60000), (200, 40), (90, 12)):
+            text = [pick.randrange(1, kinds) for _ in range(size)]
+            texts += [text, [pick.randrange(1, 60000) if i % apart == 7 else w for i, w in enumerate(text)], text[size // 3 :] + text[: size // 3]]
+    words, shingles, begin, end = surroundings(texts)
+    i, j = (a.ravel() for a in np.indices((len(texts), len(texts))))
+    likely = passages.share_enough(shingles, begin, end, i, j, s)
+    part = lambda x, y: longest_part(words[x, : end[x]], words[y, : end[y]], s, shingles[x, : end[x] - 4], shingles[y, : end[y] - 4])
+    alike = np.array([part(x, y) is not None for x, y in zip(i, j, strict=True)])
+    assert likely[alike].all() and alike.sum() > len(texts)
+    assert not likely[(i == 0) & (j == 1)].any()  # a changed word in every eight leaves too little
+
+
+def test_repeated_surroundings_are_compared_few_times(monkeypatch):
+    pick, calls = random.Random(3), []
+    core = [pick.randrange(1, 60000) for _ in range(30)]
+    fill = lambda n: [pick.randrange(1, 60000) for _ in range(n)]
+    after = fill(5)  # both go on alike after an edit, but not for long enough
+    kinds = [fill(85) + core + fill(1) + after + fill(79) for _ in range(2)]
+    words = np.array([kinds[k % 2] for k in range(60)], np.uint16)
+    monkeypatch.setattr(passages, "share_enough", lambda shingles, begin, end, i, j, s: np.ones(len(i), bool))
+    monkeypatch.setattr(passages, "longest_part", lambda *a: calls.append(a))
+    one = np.ones(60, np.int64)
+    links = passages.linked_windows(one, np.arange(60), [one, one], words, Settings())
+    assert 1 <= len(calls) <= 2
+    assert len(links) and (links[:, 0] % 2 == links[:, 1] % 2).all()
+
+
+def test_values_with_many_windows_have_tasks_of_their_own(spark):
+    rows = spark.createDataFrame([(7, 20), (17, 20), (27, 900), (37, 900)], "value long, crowd long")
+    zero = F.lit(0)
+    tasks = [r.task for r in rows.orderBy("value").select(passages.comparison_task(10, zero, zero).alias("task")).collect()]
+    assert tasks[0] == tasks[1] and len(set(tasks)) == 3
