@@ -8,7 +8,7 @@ import re
 import xxhash
 
 from ledgerkite.llm.components import connected_components
-from ledgerkite.llm.simhash import near_fingerprints, simhash, simhash_components
+from ledgerkite.llm.simhash import ball_keys, near_fingerprints, simhash, simhash_components
 
 
 def slow_simhash(text):
@@ -30,8 +30,16 @@ def test_pairs_match_brute_force(spark):
     centre = [pick.getrandbits(64) for _ in range(12)]
     bits = {c ^ sum(1 << b for b in pick.sample(range(64), k)) for c in centre for k in (0, 1, 2, 3, 3, 4, 5)} | {0, 1, 7, 15}
     signed = [b - 2**64 if b >> 63 else b for b in bits]
-    got = {tuple(r) for r in near_fingerprints(spark.createDataFrame([(b,) for b in signed], "bits long")).collect()}
-    assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
+    fingerprints = spark.createDataFrame([(b,) for b in signed], "bits long")
+    for most in (1, 2, 3):
+        got = {tuple(r) for r in near_fingerprints(fingerprints, most).collect()}
+        assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= most}
+
+
+def test_only_blocks_after_the_one_left_out_vary():
+    keys = ball_keys(2, 4)
+    assert len(keys) == 4 + 48 + 32 + 16
+    assert all(flip % 2**64 >> 16 * (block + 1) << 16 * (block + 1) == flip % 2**64 for block, _, flip in keys)
 
 
 def test_variants_are_never_sent_whole_to_every_worker(spark):
